@@ -66,6 +66,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def ship_by_value(*modules) -> None:
+    """Pickle the given modules' functions and classes by value.
+
+    Code that runs inside Python tasks (``mapInPandas`` callbacks, senders)
+    then reaches the executors with the task itself, so the package does not
+    have to be installed on every worker.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/pulsesync/{job}/{uuid.uuid4().hex}"
