@@ -46,8 +46,9 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def week_start(ts: Column | str) -> Column:
-    """Monday of the ISO week holding ``ts``."""
-    return F.date_trunc("week", _col(ts)).cast("timestamp_ntz").cast("date")
+    """Monday of the ISO week holding ``ts`` (no time-zone conversion)."""
+    day = F.to_date(_col(ts))
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))
 
 
 def hour_start(ts: Column | str) -> Column:

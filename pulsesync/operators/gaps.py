@@ -75,3 +75,20 @@ def credited(rows: DataFrame, settings: SummarySettings, key: str = "user_id", t
         "credit_us",
         row_credit(F.col("gap_us"), settings.floor_us, settings.cap_us, settings.credit_first),
     )
+
+
+def distinct_time_gaps(rows: DataFrame, settings: SummarySettings, key: str = "user_id", time: str = "time") -> DataFrame:
+    """One row per key and distinct time: ``rows``, ``gap_us`` and ``credit_us``.
+
+    ``gap_us`` is the time since the key's previous *distinct* time (NULL for
+    its first); ``credit_us`` sums the credits of all rows at that time (the
+    extra rows are gaps of 0 and earn the floor each).  Grouping by
+    ``(key, bucket, time)`` reuses the window's partitioning, so no further
+    shuffle is needed.
+    """
+    scored = credited(rows.select(key, time), settings, key=key, time=time)
+    return scored.groupBy(key, BUCKET, time).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.when(~F.bool_or(F.col("prev_time").isNull()), F.max("gap_us")).alias("gap_us"),
+        F.sum("credit_us").alias("credit_us"),
+    )
