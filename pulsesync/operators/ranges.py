@@ -47,15 +47,16 @@ def cohort(accounts: DataFrame, limit: int = 500, offset: int = 0) -> DataFrame:
     )
 
 
-def positioned(accounts: DataFrame) -> DataFrame:
-    """Every account column plus its sign-up ``position``.
+def positioned(accounts: DataFrame, order=("created_at", "id")) -> DataFrame:
+    """Every account column plus its sign-up ``position`` (1-based rank by
+    ``order``, which must be unique per row).
 
     The rank comes from ``zipWithIndex``-style numbering of a globally sorted
     frame: sort (range-partitioned), count rows per partition, then add the
     running offset of earlier partitions.  This never gathers all accounts
     into one task, unlike an un-partitioned window.
     """
-    ordered = accounts.orderBy("created_at", "id")
+    ordered = accounts.orderBy(*order)
     with_part = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id()
     )
