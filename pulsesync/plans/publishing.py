@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pulsesync.operators.activity import activity_summary
 from pulsesync.operators.publish import DryRunSender, Sender, apply_updates, send_batches
 from pulsesync.plans.sync import SyncPlan, outcome_totals
-from pulsesync.runtime import new_output_dir
+from pulsesync.runtime import ensure_checkpoint_dir, new_output_dir
 from pulsesync.settings import SummarySettings, SyncSettings
 from pulsesync.sources.readers import Tables
 from pulsesync.sources.schemas import PUBLISHED_FIELDS
@@ -26,7 +26,9 @@ from pulsesync.sources.tables import publish
 def _planned(spark, source_dir, settings, sync) -> SyncPlan:
     settings = settings or SummarySettings()
     tables = Tables(spark, source_dir)
-    summary = activity_summary(tables.accounts, tables.heartbeats, settings)
+    ensure_checkpoint_dir(spark)
+    # every step reads the summary: compute it once (one row per account)
+    summary = activity_summary(tables.accounts, tables.heartbeats, settings).checkpoint()
     return SyncPlan(summary, tables.sync_records, settings.as_of, sync)
 
 

@@ -27,6 +27,7 @@ from pulsesync.operators.reconcile import (
     repeated_keys,
     superseded,
 )
+from pulsesync.runtime import ensure_checkpoint_dir
 from pulsesync.settings import SummarySettings, SyncSettings
 from pulsesync.sources.readers import Tables
 from pulsesync.sources.schemas import COUNT_FIELDS, LIST_FIELDS, PUBLISHED_FIELDS
@@ -178,9 +179,16 @@ def changed_fields(updates: DataFrame, records: DataFrame, prefix: str = "") ->
 
 
 def _plan(spark, source_dir, settings=None, sync=None) -> SyncPlan:
+    """A plan over the summary, computed once.
+
+    Every step of the plan reads the summary (matching, winners, payload),
+    so it is checkpointed to the shared folder first: one row per account,
+    small next to the heartbeats, and the heartbeats are scanned once.
+    """
     settings = settings or SummarySettings()
     tables = Tables(spark, source_dir)
-    summary = activity_summary(tables.accounts, tables.heartbeats, settings)
+    ensure_checkpoint_dir(spark)
+    summary = activity_summary(tables.accounts, tables.heartbeats, settings).checkpoint()
     return SyncPlan(summary, tables.sync_records, settings.as_of, sync)
 
 
