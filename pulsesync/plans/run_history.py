@@ -27,6 +27,7 @@ from pulsesync.functions.timefns import epoch_micros
 from pulsesync.operators.asof import with_asof_index
 from pulsesync.operators.gaps import credited
 from pulsesync.operators.ranges import activity_rows, positioned
+from pulsesync.runtime import ensure_checkpoint_dir
 from pulsesync.settings import MICROS_PER_SECOND, SummarySettings
 from pulsesync.sources.readers import Tables
 
@@ -52,17 +53,23 @@ def recent_metrics_per_clock(heartbeats: DataFrame, clocks: DataFrame, settings:
     """``as_of, user_id, recent_us, machines, installations`` for every clock
     in ``clocks`` (all sharing ``settings``) and every user id with a recent
     in-range row at it."""
-    points = _indexed(clocks)
+    ensure_checkpoint_dir(heartbeats.sparkSession)
+    # the schedule and the one reduced pass over the heartbeats are each
+    # used by several branches below: materialize them once
+    points = _indexed(clocks).checkpoint()
     window_us = settings.window_days * DAY_US
     rows = activity_rows(heartbeats, settings).withColumn("installation", installation_key())
     scored = credited(rows.select("user_id", "time", "machine", "installation"), settings)
     scored = with_asof_index(scored, epoch_micros("time") + F.lit(window_us), points)
+    reduced = scored.groupBy("user_id", "k", "machine", "installation").agg(
+        F.sum("credit_us").alias("credit_us")
+    ).checkpoint()
 
-    credit = scored.groupBy("user_id", "k").agg(F.sum("credit_us").alias("credit_us"))
-    latest_machine = scored.where(F.col("machine").isNotNull()).groupBy("user_id", "machine").agg(
+    credit = reduced.groupBy("user_id", "k").agg(F.sum("credit_us").alias("credit_us"))
+    latest_machine = reduced.where(F.col("machine").isNotNull()).groupBy("user_id", "machine").agg(
         F.max("k").alias("k")
     )
-    latest_install = scored.groupBy("user_id", "installation").agg(F.max("k").alias("k"))
+    latest_install = reduced.groupBy("user_id", "installation").agg(F.max("k").alias("k"))
     machines = latest_machine.groupBy("user_id", "k").agg(F.count(F.lit(1)).alias("machines"))
     installs = latest_install.groupBy("user_id", "k").agg(F.count(F.lit(1)).alias("installations"))
 
@@ -142,8 +149,9 @@ def window_expiry_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts whose published 30-day hours differ between a run clock and
     the one before it (``as_of, id, before, after``), zero counting as a
     value, so rows merely ageing out of the window show up too."""
-    per_run = summary_per_run(spark, source_dir).select("as_of", "id", "thirty_day_hours_logged")
-    clocks = _indexed(run_clocks(Tables(spark, source_dir).sync_runs))
+    # both sides of the comparison read the per-run values: compute them once
+    per_run = summary_per_run(spark, source_dir).select("as_of", "id", "thirty_day_hours_logged").checkpoint()
+    clocks = _indexed(run_clocks(Tables(spark, source_dir).sync_runs)).checkpoint()
     step = clocks.select(F.col("as_of").alias("_prev"), F.col("k")).join(
         clocks.select("as_of", (F.col("k") - 1).alias("k")), "k"
     ).select("_prev", "as_of")
