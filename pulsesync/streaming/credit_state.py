@@ -142,7 +142,10 @@ class CreditState:
         days = new.select("user_id", "day")
         touched = days.unionByName(days.select("user_id", F.date_add("day", 1).alias("day"))).distinct()
         context = touched.unionByName(touched.select("user_id", F.date_sub("day", 1).alias("day"))).distinct()
-        stored = self.points().join(context, ["user_id", "day"], "left_semi")
+        # the days a batch spans are few: list them so the scan of stored
+        # points reads only those day folders
+        days_hit = [r["day"] for r in context.select("day").distinct().collect()]
+        stored = self.points().where(F.col("day").isin(days_hit)).join(context, ["user_id", "day"], "left_semi")
         merged = stored.unionByName(new).groupBy("user_id", "time").agg(F.sum("rows").alias("rows"))
         scored = credited_points(merged, s).withColumn("day", utc_day("time"))
         totals = scored.join(touched, ["user_id", "day"], "left_semi").groupBy("user_id", "day").agg(
