@@ -1,5 +1,6 @@
-"""Batched delivery and per-dimension hours: properties the contracts fix
-where the exact rows are left open."""
+"""Batched delivery and per-dimension hours: the properties these jobs
+promise where the exact rows are left open (which records share a failing
+call; which editor takes the larger credit at a repeated time)."""
 
 from collections import Counter
 
