@@ -2,7 +2,6 @@
 the full summary once per run clock."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import data_dir
 from pulsesync.operators.activity import activity_summary
