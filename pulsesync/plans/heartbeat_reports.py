@@ -323,6 +323,17 @@ def hours_by_operating_system(spark: SparkSession, source_dir: str, settings: Su
     return _hours_by(spark, source_dir, settings, "operating_system")
 
 
+def hours_by_language(spark: SparkSession, source_dir: str, settings: SummarySettings | None = None) -> DataFrame:
+    """Hours per language of the edited file (NULL for app heartbeats), each
+    heartbeat's credit going to its language."""
+    return _hours_by(spark, source_dir, settings, "language")
+
+
+def hours_by_project(spark: SparkSession, source_dir: str, settings: SummarySettings | None = None) -> DataFrame:
+    """Hours per project, each heartbeat's credit going to its project."""
+    return _hours_by(spark, source_dir, settings, "project")
+
+
 # --- account activity ----------------------------------------------------------
 
 

@@ -35,11 +35,19 @@ def test_send_update_batches_without_failures(spark):
     assert rows and all(r["status"] == "sent" for r in rows)
 
 
-@pytest.mark.parametrize("dim", ["editor", "operating_system"])
+FUNCS = {
+    "editor": heartbeat_reports.hours_by_editor,
+    "operating_system": heartbeat_reports.hours_by_operating_system,
+    "language": heartbeat_reports.hours_by_language,
+    "project": heartbeat_reports.hours_by_project,
+}
+
+
+@pytest.mark.parametrize("dim", sorted(FUNCS))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_hours_by_dimension(spark, scale, dim):
     source = data_dir(scale)
-    fn = heartbeat_reports.hours_by_editor if dim == "editor" else heartbeat_reports.hours_by_operating_system
+    fn = FUNCS[dim]
     got = {r[dim]: (r["hours"], r["accounts"]) for r in fn(spark, source).collect()}
     con = duckdb.connect()
     for t in ["accounts", "heartbeats"]:
