@@ -1,9 +1,9 @@
 """Work sessions: maximal runs of a user's heartbeats with no gap above a cap.
 
 A row starts a session when it is the user's first or its gap exceeds the
-cap.  Starts are more than ``cap`` apart, so a user has at most
-``span / cap + 1`` of them however many heartbeats it sends; the per-user
-window below runs over those starts only, never over all rows.
+cap.  Rows are labelled with their session's start inside the (user, time
+bucket) partitions of the gap window; the only per-user window runs over
+one row per user and bucket, never over all of a user's rows.
 """
 
 from __future__ import annotations
@@ -20,33 +20,27 @@ def sessions(rows: DataFrame, settings: SummarySettings, key: str = "user_id", t
     """One row per session: ``key, session_start, session_end, heartbeats``.
 
     A gap of exactly ``cap`` continues the session; repeated times stay in
-    the session of their first row.
+    the session of their first row.  Every row is labelled with the start
+    of its session (see :func:`_label_sessions`); a session's end is the
+    latest time among its rows, so one aggregation gives all three values.
     """
     gapped = with_gaps(rows.select(key, time), settings, key=key, time=time)
     starts_flag = F.col("prev_time").isNull() | (F.col("gap_us") > F.lit(settings.cap_us))
-    flagged = gapped.withColumn("_start", starts_flag)
-    starts = flagged.where("_start").select(key, F.col(time).alias("session_start"), "prev_time")
-    # the row before the next start closes this session
-    w = Window.partitionBy(key).orderBy("session_start")
-    starts = starts.withColumn("_closed_at", F.lead("prev_time").over(w))
-    last = flagged.groupBy(key).agg(F.max(time).alias("_last"))
-    bounded = starts.join(last, key).withColumn(
-        "session_end", F.coalesce("_closed_at", "_last")
-    )
-    counts = _rows_per_session(flagged, key, time)
-    return bounded.join(counts, [key, "session_start"]).select(
-        key, "session_start", "session_end", "heartbeats"
-    )
+    labelled = _label_sessions(gapped.withColumn("_start", starts_flag), key, time)
+    return labelled.groupBy(key, "session_start").agg(
+        F.max(time).alias("session_end"), F.count(F.lit(1)).alias("heartbeats")
+    ).select(key, "session_start", "session_end", "heartbeats")
 
 
-def _rows_per_session(flagged: DataFrame, key: str, time: str) -> DataFrame:
-    """Rows per session, counted per (key, bucket) and carried forward.
+def _label_sessions(flagged: DataFrame, key: str, time: str) -> DataFrame:
+    """Add ``session_start``: the last start at or before each row.
 
-    Inside each bucket a running count of starts labels every row with the
-    last start at or before it; rows before a bucket's first start belong to
-    the session begun in an earlier bucket, which the per-bucket table of
-    "last start so far" supplies.  Everything stays keyed by
-    ``(key, bucket)``, so a busy user is still spread over many tasks.
+    Inside each bucket a running max of start times labels every row with
+    the last start at or before it; rows before a bucket's first start
+    belong to the session begun in an earlier bucket, which the per-bucket
+    table of "last start so far" supplies.  Everything stays keyed by
+    ``(key, bucket)``, the partitioning of the gap window, so a busy user is
+    still spread over many tasks and no further shuffle of rows is needed.
     """
     w = Window.partitionBy(key, "bucket").orderBy(time, F.col("_start").desc()).rowsBetween(
         Window.unboundedPreceding, 0
@@ -54,7 +48,7 @@ def _rows_per_session(flagged: DataFrame, key: str, time: str) -> DataFrame:
     labelled = flagged.withColumn(
         "_local_start", F.max(F.when(F.col("_start"), F.col(time))).over(w)
     )
-    per_bucket = labelled.groupBy(key, "bucket").agg(
+    per_bucket = flagged.groupBy(key, "bucket").agg(
         F.max(F.when(F.col("_start"), F.col(time))).alias("_bucket_last_start")
     )
     carried = per_bucket.withColumn(
@@ -63,10 +57,9 @@ def _rows_per_session(flagged: DataFrame, key: str, time: str) -> DataFrame:
             Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
         ),
     ).select(key, "bucket", "_carried")
-    full = labelled.join(carried, [key, "bucket"]).withColumn(
+    return labelled.join(carried, [key, "bucket"]).withColumn(
         "session_start", F.coalesce("_local_start", "_carried")
     )
-    return full.groupBy(key, "session_start").agg(F.count(F.lit(1)).alias("heartbeats"))
 
 
 def session_stats(sess: DataFrame, key: str = "user_id") -> DataFrame:
