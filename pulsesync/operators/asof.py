@@ -10,7 +10,8 @@ index of the last point at or before the start of that hour -- and rows are
 matched to it by an equality on their hour.  Points that do not fall on the
 hour are kept per hour in a short list and checked against the exact value.
 The calendar grows with the span of the schedule, not with the data, and is
-broadcast; the big side is never shuffled for the lookup.
+broadcast once its row count is checked; the big side is never shuffled for
+the lookup.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsesync.runtime import broadcast_if_small
+
 HOUR_US = 3_600_000_000
 
 
@@ -63,8 +66,9 @@ def with_asof_index(
 
     Rows before the first point are dropped (no point applies to them);
     rows after the last point get the last index.  ``points`` must be sorted
-    consistently (index ascending with the point) and small enough to
-    broadcast -- it is a schedule, bounded by its span in hours.
+    consistently (index ascending with the point).  The hourly calendar
+    is broadcast when its row count (the schedule's span in hours) is under
+    the limit, and joined normally otherwise.
     """
     bounds = points.agg(F.max(point_us).alias("_last_us"), F.max(index).alias("_last_k"))
     calendar = hourly_calendar(points, point_us, index)
@@ -72,7 +76,7 @@ def with_asof_index(
     staged = staged.withColumn("_xc", F.least(F.col("_x"), F.col("_last_us"))).withColumn(
         "_hour", _hour_floor(F.col("_xc"))
     )
-    joined = staged.join(F.broadcast(calendar.withColumnRenamed("hour", "_hour")), "_hour", "left")
+    joined = staged.join(broadcast_if_small(calendar.withColumnRenamed("hour", "_hour")), "_hour", "left")
     inside_k = F.array_max(
         F.transform(F.filter(F.col("inside"), lambda s: s["point_us"] <= F.col("_xc")), lambda s: s["k"])
     )

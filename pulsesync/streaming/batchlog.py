@@ -9,7 +9,8 @@ finds its marker does nothing, and one that does not writes a new attempt,
 the unmarked rows of the failed attempt staying invisible.
 
 Markers are one tiny row per batch, so the marker table stays small next to
-the data and is broadcast into the readers' semi-join.
+the data; readers broadcast it into their semi-join while its row count is
+under the broadcast limit.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from pulsesync.runtime import broadcast_if_small
+
 MARKERS = "_commits"
 TAGS = [StructField("batch", LongType()), StructField("attempt", StringType())]
 
@@ -77,5 +80,5 @@ class BatchLog:
         found = self._read(name, schema)
         if found is None:
             return self.spark.createDataFrame([], StructType(list(schema.fields) + (TAGS if keep_tags else [])))
-        rows = found.join(F.broadcast(self.markers()), ["batch", "attempt"], "left_semi")
+        rows = found.join(broadcast_if_small(self.markers()), ["batch", "attempt"], "left_semi")
         return rows if keep_tags else rows.drop("batch", "attempt")
