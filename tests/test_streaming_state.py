@@ -9,6 +9,9 @@ a late row that bridges a gap, and rows on the day of the window cutoff.
 from datetime import datetime, timedelta
 
 import pytest
+from hypothesis import HealthCheck, given
+from hypothesis import settings as hsettings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pulsesync.operators.activity import activity_summary
@@ -143,3 +146,37 @@ def test_ingest_batches_are_idempotent(spark, tmp_path, frames):
     rows = ingested(spark, table)
     assert rows.count() == rows.select("id").distinct().count() == 11
     assert spark.read.parquet(f"{table}/quarantine").count() == 1
+
+
+def _made_up_rows():
+    # made-up heartbeats around the window cutoff (2025-01-01 10:00) and a
+    # midnight, with repeats, for two accounts
+    a, b = "UAAAAAAAAAAAAA", "UBBBBBBBBBBBBB"
+    times = [
+        (a, datetime(2025, 1, 1, 9, 58)), (a, datetime(2025, 1, 1, 9, 59, 30)), (a, datetime(2025, 1, 1, 10, 0, 10)),
+        (a, datetime(2025, 1, 1, 10, 0, 10)), (a, datetime(2025, 1, 1, 10, 3)), (a, datetime(2024, 12, 31, 23, 59, 50)),
+        (b, datetime(2025, 1, 5, 23, 59)), (b, datetime(2025, 1, 6, 0, 0, 30)), (b, datetime(2025, 1, 6, 0, 2, 0)),
+        (b, datetime(2025, 1, 6, 0, 2, 0)), (b, datetime(2025, 1, 30, 12, 0)), (a, datetime(2025, 1, 31, 9, 0)),
+    ]
+    return [hb(i + 100, u, t, machine=f"m{i % 3}") for i, (u, t) in enumerate(times)]
+
+
+@hsettings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=st.data())
+def test_any_arrival_order_gives_the_batch_summary(spark, tmp_path_factory, data):
+    rows = _made_up_rows()
+    order = data.draw(st.permutations(range(len(rows))))
+    cuts = sorted(data.draw(st.sets(st.integers(1, len(rows) - 1), min_size=1, max_size=3)))
+    shuffled = [rows[i] for i in order]
+    pieces = [shuffled[i:j] for i, j in zip([0] + cuts, cuts + [len(rows)])]
+    accounts = spark.createDataFrame(
+        [("UAAAAAAAAAAAAA", datetime(2024, 1, 1), "A", None, None, None), ("UBBBBBBBBBBBBB", datetime(2024, 1, 1), "B", "", None, None)],
+        schemas.ACCOUNTS,
+    )
+    state = CreditState(spark, str(tmp_path_factory.mktemp("arrival") / "credit"))
+    for i, piece in enumerate(pieces):
+        state.apply(spark.createDataFrame(piece, schemas.HEARTBEATS), i, accounts)
+    everything = spark.createDataFrame(rows, schemas.HEARTBEATS)
+    for as_of in [datetime(2025, 1, 31, 10), datetime(2025, 2, 6, 0, 1)]:
+        want = activity_summary(accounts, everything, SummarySettings(as_of=as_of))
+        assert sorted(map(repr, state.summary(accounts, as_of).collect())) == sorted(map(repr, want.collect()))
