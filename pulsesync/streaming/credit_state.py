@@ -123,9 +123,9 @@ class CreditState:
         s = self.settings
         rows = in_range(batch, s).where(F.col("user_id").isNotNull())
         rows = rows.join(accounts.select(F.col("id").alias("user_id")), "user_id", "left_semi").persist()
+        new = rows.groupBy("user_id", "time").agg(F.count(F.lit(1)).alias("rows")).withColumn("day", utc_day("time"))
+        new = new.persist()
         try:
-            new = rows.groupBy("user_id", "time").agg(F.count(F.lit(1)).alias("rows")).withColumn("day", utc_day("time"))
-            new = new.persist()
             changed = self._changed_days(new)
             devices = rows.withColumn("installation", installation_key()).groupBy(
                 "user_id", "machine", "installation"
@@ -135,6 +135,7 @@ class CreditState:
             self.log.write("devices", devices, batch_id, attempt)
             self.log.commit(batch_id, attempt)
         finally:
+            new.unpersist()
             rows.unpersist()
 
     def _changed_days(self, new: DataFrame) -> DataFrame:
