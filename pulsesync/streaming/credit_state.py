@@ -243,9 +243,22 @@ def track_credit(
     accounts: DataFrame,
     settings: SummarySettings | None = None,
     max_files_per_trigger: int = 1,
+    summary_as_of=None,
 ) -> CreditState:
-    """Drain arrived files into the credit state under ``state_dir``."""
+    """Drain arrived files into the credit state under ``state_dir``.
+
+    With ``summary_as_of``, every micro-batch also writes the current
+    summary at that clock as a new table (``state.latest_summary`` names the
+    last one), so readers always find a summary no older than one batch.
+    """
     state = CreditState(spark, state_dir, settings)
+    state.latest_summary = None
+
+    def process(df: DataFrame, batch_id: int) -> None:
+        state.apply(df, batch_id, accounts)
+        if summary_as_of is not None:
+            state.latest_summary = state.write_summary(accounts, as_of=summary_as_of)
+
     stream = heartbeat_stream(spark, source, max_files_per_trigger)
-    run_batches(stream, lambda df, i: state.apply(df, i, accounts), f"{state_dir}/_checkpoint", "credit")
+    run_batches(stream, process, f"{state_dir}/_checkpoint", "credit")
     return state

@@ -180,3 +180,19 @@ def test_any_arrival_order_gives_the_batch_summary(spark, tmp_path_factory, data
     for as_of in [datetime(2025, 1, 31, 10), datetime(2025, 2, 6, 0, 1)]:
         want = activity_summary(accounts, everything, SummarySettings(as_of=as_of))
         assert sorted(map(repr, state.summary(accounts, as_of).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_tracked_stream_writes_summary_each_batch(spark, tmp_path, frames):
+    from pulsesync.streaming.credit_state import track_credit
+
+    parts, accounts = frames
+    landing = tmp_path / "landing"
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(str(landing / f"chunk-{i}"))
+    as_of = datetime(2025, 1, 31, 10)
+    state = track_credit(
+        spark, str(landing / "*" / "*.parquet"), str(tmp_path / "state"), accounts, summary_as_of=as_of
+    )
+    everything = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    want = activity_summary(accounts, everything, SummarySettings(as_of=as_of))
+    assert sorted(map(repr, state.latest_summary.collect())) == sorted(map(repr, want.collect()))
