@@ -50,9 +50,12 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     nodes = _both_ways(edges.select("u", "v")).select(F.col("u").alias("node")).distinct()
     for _ in range(max_rounds):
         nxt = small_star(large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        # both edge sets are distinct, so they are equal exactly when their
+        # sizes and the size of their intersection agree
+        size = nxt.count()
+        unchanged = size == current.count() and nxt.join(current, ["u", "v"]).count() == size
         current = nxt
-        if changed == 0:
+        if unchanged:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
