@@ -46,10 +46,19 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by the session."""
+    """The cluster's shared folder for job outputs, as named by the session.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) comes
+    first; without it, a sub-folder of the session's warehouse
+    (``spark.sql.warehouse.dir``), which a cluster keeps on shared storage.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            path = f"{warehouse.rstrip('/')}/_pulsesync_shared"
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a shared folder "
