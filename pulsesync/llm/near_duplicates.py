@@ -37,8 +37,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsesync.llm import shingles
+from pulsesync.llm.tables import written
 from pulsesync.operators.components import component_labels
-from pulsesync.runtime import new_output_dir
 
 ROWS_PER_BAND = 5
 SKETCH_BITS = 1024
@@ -114,14 +114,6 @@ def _set_batches(width: int):
     return run
 
 
-def _written(frame: DataFrame, step: str) -> DataFrame:
-    """``frame`` as a table in the shared folder, which outlives executors."""
-    spark = frame.sparkSession
-    path = new_output_dir(spark, step)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def may_reach(sketch_a: str, sketch_b: str, n_a: str, n_b: str, percent: int) -> Column:
     """Whether two odd sketches leave a similarity of ``percent`` possible.
 
@@ -155,20 +147,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     that smallest document)."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = dict(texts.dtypes)["id"]
-    sketched = _written(
+    sketched = written(
         texts.mapInArrow(_sketch_batches(width, band_count(percent)), f"id {kind}, n bigint, same binary, bands array<bigint>, sketch array<bigint>"),
         "near_duplicates/sketches",
     )
     classes = sketched.where("id is not null and n > 0").groupBy("same").agg(F.min("id").alias("id"))
-    distinct = _written(sketched.join(classes, ["id", "same"], "left_semi").select("id", "n", "bands", "sketch"), "near_duplicates/distinct")
+    distinct = written(sketched.join(classes, ["id", "same"], "left_semi").select("id", "n", "bands", "sketch"), "near_duplicates/distinct")
 
     rows = distinct.select("id", F.explode("bands").alias("band"))
     sizes = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = _written(rows.join(sizes, "band"), "near_duplicates/bands")
+    shared = written(rows.join(sizes, "band"), "near_duplicates/bands")
     heat = shared.groupBy("id").agg(F.sum("size").alias("heat"))
     pivots = shared.join(heat, "id").groupBy("band").agg(F.max_by("id", F.struct("heat", "id")).alias("pivot"))
-    pivots = _written(pivots, "near_duplicates/pivots")
-    sets = _written(
+    pivots = written(pivots, "near_duplicates/pivots")
+    sets = written(
         texts.join(distinct.join(heat, "id", "left_semi").select("id"), "id", "left_semi").mapInArrow(_set_batches(width), f"id {kind}, grams array<bigint>"),
         "near_duplicates/sets",
     )
@@ -177,11 +169,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     b = distinct.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
     near = may_reach("sketch_a", "sketch_b", "n_a", "n_b", percent)
     spokes = shared.join(pivots, "band").where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = _written(_confirmed(spokes.join(a, "a").join(b, "b").where(near).select("a", "b"), sets, percent), "near_duplicates/first_links")
+    links = written(_confirmed(spokes.join(a, "a").join(b, "b").where(near).select("a", "b"), sets, percent), "near_duplicates/first_links")
     labels = _labels(links)
 
     rest = _outsiders(shared, pivots, labels, a, b, near)
-    more = _written(_confirmed(rest, sets, percent), "near_duplicates/more_links")
+    more = written(_confirmed(rest, sets, percent), "near_duplicates/more_links")
     # the first components stand in for their links
     stars = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
     labels = _labels(more.unionByName(stars))
@@ -199,7 +191,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _labels(links: DataFrame) -> DataFrame:
-    return _written(component_labels(links.select(F.col("a").alias("u"), F.col("b").alias("v"))), "near_duplicates/labels")
+    return written(component_labels(links.select(F.col("a").alias("u"), F.col("b").alias("v"))), "near_duplicates/labels")
 
 
 def _outsiders(shared: DataFrame, pivots: DataFrame, labels: DataFrame, a: DataFrame, b: DataFrame, near: Column) -> DataFrame:
@@ -210,7 +202,7 @@ def _outsiders(shared: DataFrame, pivots: DataFrame, labels: DataFrame, a: DataF
     members = members.join(named, F.col("id") == F.col("node"), "left").select("band", "id", "pivot", F.coalesce("label", "id").alias("label"))
     centre = named.select(F.col("node").alias("pivot"), F.col("label").alias("centre"))
     members = members.join(centre, "pivot", "left").withColumn("outside", F.col("label") != F.coalesce("centre", "pivot"))
-    members = _written(members.select("band", "id", "label", "outside"), "near_duplicates/members")
+    members = written(members.select("band", "id", "label", "outside"), "near_duplicates/members")
     left = members.where("outside").select("band", F.col("id").alias("a"), F.col("label").alias("label_a")).join(a, "a")
     right = members.join(members.where("outside").select("band").distinct(), "band", "left_semi")
     right = right.select("band", F.col("id").alias("b"), F.col("label").alias("label_b"), "outside").join(b, "b")
