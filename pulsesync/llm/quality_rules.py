@@ -20,6 +20,8 @@ fails ``few_words``.  Repeated rows give repeated ledger rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ RULES: dict[str, str] = {
     "few_words": "n_words < 20",
     "repeated_words": "100 * n_repeat_words > 30 * n_words",
     "many_symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "n_dup_lines >= 3 and 100 * n_dup_lines > 30 * n_lines",
     "word_length": "word_chars < 3 * n_words or word_chars > 12 * n_words",
 }
 
@@ -53,47 +55,62 @@ def passes(failures: Column, policy: str) -> Column:
     return failures.bitwiseAND(F.lit(policy_mask(policy)).cast("long")) == 0
 
 
-def _repeated_words(docs: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``, from the array column ``_words``.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _repeated_words(words: Column) -> Column:
+    """Words inside runs of WINDOW words that occur twice or more.
 
     Window hashes are sorted with their positions only in texts that repeat
     one; equal neighbours are the repeated windows, and the gaps between their
     positions give the number of covered words without double counting.
     """
-    run = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(WINDOW)])
-    starts = F.sequence(F.lit(0), F.size("_words") - WINDOW)
-    docs = docs.withColumn("_runs", F.when(F.size("_words") >= WINDOW, F.transform(starts, run)))
-    repeats = F.size(F.array_distinct("_runs")) < F.size("_runs")
-    docs = docs.withColumn("_sorted", F.when(repeats, F.sort_array(F.transform("_runs", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    twin = lambda x, k: (F.get("_sorted", k + 1)["h"] == x["h"]) | ((k > 0) & (F.get("_sorted", F.greatest(k - 1, F.lit(0)))["h"] == x["h"]))
-    docs = docs.withColumn("_at", F.sort_array(F.transform(F.filter("_sorted", lambda x, k: F.coalesce(twin(x, k), F.lit(False))), lambda x: x["i"])))
-    covered = F.transform("_at", lambda p, k: F.least(F.lit(WINDOW), F.coalesce(F.get("_at", k + 1) - p, F.lit(WINDOW))))
-    total = F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x)
-    return docs.withColumn("n_repeat_words", F.coalesce(total, F.lit(0).cast("long")))
+    run = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])
+    runs = F.when(F.size(words) >= WINDOW, F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW), run))
+
+    def covered(at: Column) -> Column:
+        spans = F.transform(at, lambda p, k: F.least(F.lit(WINDOW), F.coalesce(F.get(at, k + 1) - p, F.lit(WINDOW))))
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda a, x: a + x)
+
+    def repeated(pairs: Column) -> Column:
+        same = lambda x, k: F.coalesce(F.get(pairs, k)["h"] == x["h"], F.lit(False))
+        twins = F.filter(pairs, lambda x, k: same(x, k + 1) | (k > 0) & same(x, F.greatest(k - 1, F.lit(0))))
+        return F.sort_array(F.transform(twins, lambda x: x["i"]))
+
+    def count(hashes: Column) -> Column:
+        pairs = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        found = _let(pairs, lambda p: _let(repeated(p), covered))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), found).otherwise(F.lit(0).cast("long"))
+
+    return F.coalesce(_let(runs, count), F.lit(0).cast("long"))
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Id and measurements of every text."""
-    text = F.coalesce(F.col("_text"), F.lit(""))
-    lines = F.filter(F.split("_text", "\n"), lambda s: F.length(F.translate(s, " \t\x0b\x0c\r", "")) > 0)
-    out = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    out = out.select(
-        "_id",
-        F.array_remove(F.split("_text", SPACES), "").alias("_words"),
-        lines.alias("_lines"),
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda s: F.length(F.translate(s, " \t\x0b\x0c\r", "")) > 0)
+    words = F.array_remove(F.split(text, SPACES), "")
+    of_words = _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), _repeated_words(w).alias("repeated")))
+    of_lines = _let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("repeated")))
+    measures = F.struct(
+        of_words.alias("words"),
         F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
+        of_lines.alias("lines"),
     )
-    out = _repeated_words(out).select(
-        F.col("_id"),
-        F.size("_words").cast("long").alias("n_words"),
+    # a generated row is measured before any later filter on it, so never twice
+    out = docs.select(F.col(id_col), F.inline_outer(F.array(measures)))
+    return out.select(
+        id_col,
+        F.col("words.n").alias("n_words"),
         "word_chars",
         "n_symbols",
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words",
-        F.size("_lines").cast("long").alias("n_lines"),
+        F.col("lines.repeated").alias("n_dup_lines"),
+        F.col("words.repeated").alias("n_repeat_words"),
+        F.col("lines.n").alias("n_lines"),
     )
-    return out.withColumnRenamed("_id", id_col)
 
 
 def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
