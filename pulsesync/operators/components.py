@@ -8,8 +8,8 @@ into one task.  High-degree nodes (an email shared by many accounts) only
 feed ``min`` aggregations, which combine before the shuffle.
 
 Nodes are strings; a component is labelled by its smallest node (byte
-order).  Each round's edges are checkpointed to the shared folder so the
-lineage stays short and a lost executor recomputes one round at most.
+order).  Each round's edges are written to the shared folder, so the lineage
+stays short.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsesync.runtime import ensure_checkpoint_dir
+from pulsesync.runtime import new_output_dir
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -41,25 +41,31 @@ def small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(mins.select("u", F.col("m").alias("v"))).distinct()
 
 
-def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _written(edges: DataFrame) -> DataFrame:
+    """The edges as a table in the shared folder: one job per round, and a
+    lost executor recomputes nothing."""
+    path = new_output_dir(edges.sparkSession, "components")
+    edges.write.parquet(path)
+    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+
+
+def _digest(edges: DataFrame) -> tuple:
+    """Size and two hashes of a set of edges: different sets differ in them."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
     """``node, label`` for every node on some edge (``u``/``v`` columns,
-    self-loops allowed): ``label`` is the smallest node of its component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
+    self-loops allowed): ``label`` is the smallest node of its component.
+
+    Rounds go on until one changes nothing."""
     nodes = _both_ways(edges.select("u", "v")).select(F.col("u").alias("node")).distinct()
-    for _ in range(max_rounds):
-        nxt = small_star(large_star(current)).checkpoint()
-        # both edge sets are distinct, so they are equal exactly when their
-        # sizes and the size of their intersection agree
-        size = nxt.count()
-        unchanged = size == current.count() and nxt.join(current, ["u", "v"]).count() == size
-        current = nxt
-        if unchanged:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    current = _written(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
+    before, now = None, _digest(current)
+    while now != before:
+        current = _written(small_star(large_star(current)))
+        before, now = now, _digest(current)
     # after convergence every component is a star around its smallest node
-    parent = _both_ways(current).groupBy("u").agg(F.min("v").alias("_m"))
+    parent = current.groupBy("u").agg(F.min("v").alias("_m"))
     labelled = nodes.join(parent, nodes["node"] == parent["u"], "left")
-    return labelled.select("node", F.least(F.coalesce("_m", "node"), F.col("node")).alias("label"))
+    return labelled.select("node", F.coalesce("_m", "node").alias("label"))
