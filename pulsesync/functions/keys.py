@@ -36,6 +36,6 @@ def email_key(email: Column | str) -> Column:
     """Loose form of an email: spaces and tabs trimmed at both ends, ASCII
     letters lower-cased; NULL when nothing is left."""
     col = F.col(email) if isinstance(email, str) else email
-    trimmed = F.regexp_replace(col, r"^[ \t]+|[ \t]+$", "")
+    trimmed = F.trim(col, F.lit(" \t"))
     folded = F.translate(trimmed, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return F.when(folded != F.lit(""), folded)

@@ -61,7 +61,10 @@ def hour_start(ts: Column | str) -> Column:
 def sync_stamp(as_of: Column | datetime | str) -> Column:
     """ISO-8601 UTC text with milliseconds, e.g. ``2025-01-31T10:00:00.000Z``."""
     ts = as_of if isinstance(as_of, Column) else ntz(as_of)
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    # from the value's own text: formatting would pass through the session's zone
+    text = ts.cast("timestamp_ntz").cast("string")
+    millis = F.rpad(F.substring(text, 21, 3), 3, "0")
+    return F.concat(F.translate(F.substring(text, 1, 19), " ", "T"), F.lit("."), millis, F.lit("Z"))
 
 
 def _col(c: Column | str) -> Column:

@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsesync.runtime import broadcast_if_small
 
 HOUR_US = 3_600_000_000
 
@@ -66,9 +65,8 @@ def with_asof_index(
 
     Rows before the first point are dropped (no point applies to them);
     rows after the last point get the last index.  ``points`` must be sorted
-    consistently (index ascending with the point).  The hourly calendar
-    is broadcast when its row count (the schedule's span in hours) is under
-    the limit, and joined normally otherwise.
+    consistently (index ascending with the point).  Spark's size
+    threshold decides whether the hourly calendar is broadcast.
     """
     bounds = points.agg(F.max(point_us).alias("_last_us"), F.max(index).alias("_last_k"))
     calendar = hourly_calendar(points, point_us, index)
@@ -76,7 +74,7 @@ def with_asof_index(
     staged = staged.withColumn("_xc", F.least(F.col("_x"), F.col("_last_us"))).withColumn(
         "_hour", _hour_floor(F.col("_xc"))
     )
-    joined = staged.join(broadcast_if_small(calendar.withColumnRenamed("hour", "_hour")), "_hour", "left")
+    joined = staged.join(calendar.withColumnRenamed("hour", "_hour"), "_hour", "left")
     inside_k = F.array_max(
         F.transform(F.filter(F.col("inside"), lambda s: s["point_us"] <= F.col("_xc")), lambda s: s["k"])
     )

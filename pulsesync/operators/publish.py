@@ -97,31 +97,10 @@ class DryRunSender:
             raise RuntimeError(f"target rejected {len(bad)} record(s)")
 
 
-class JsonFileSender:
-    """Writes each call as one JSON file in ``folder`` (a shared path).
-
-    The file name is derived from the record ids of the call, so a retried
-    task rewrites the same file with the same absolute values.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
-
-    def __call__(self, records: list[dict]) -> None:
-        import hashlib
-        import json
-        import os
-
-        os.makedirs(self.folder, exist_ok=True)
-        digest = hashlib.sha1("\n".join(r["id"] for r in records).encode()).hexdigest()
-        with open(f"{self.folder}/{digest}.json", "w", encoding="utf-8") as fh:
-            json.dump(records, fh, default=str, ensure_ascii=False, indent=2)
-
-
-def _delivery(send: Sender, batch_size: int, fields: list[str]):
+def _delivery(send: Sender, batch_size: int, fields: list[str], whole: frozenset[str]):
     def deliver(call: pd.DataFrame) -> pd.DataFrame:
         records = [
-            {"id": rid, "fields": {f: _plain(v) for f, v in zip(fields, values)}}
+            {"id": rid, "fields": {f: _plain(v, f in whole) for f, v in zip(fields, values)}}
             for rid, *values in call[["record_id", *fields]].itertuples(index=False, name=None)
         ]
         try:
@@ -136,16 +115,18 @@ def _delivery(send: Sender, batch_size: int, fields: list[str]):
         pending = None
         for batch in batches:
             pending = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
-            while len(pending) >= batch_size:
-                yield deliver(pending.iloc[:batch_size])
-                pending = pending.iloc[batch_size:].reset_index(drop=True)
+            full = len(pending) - len(pending) % batch_size
+            for start in range(0, full, batch_size):
+                yield deliver(pending.iloc[start : start + batch_size])
+            pending = pending.iloc[full:]
         if pending is not None and len(pending):
             yield deliver(pending)
 
     return run
 
 
-def _plain(value):
+def _plain(value, whole: bool):
+    """A plain Python value; pandas holds integer columns with NULLs as floats."""
     if value is None:
         return None
     try:
@@ -154,8 +135,8 @@ def _plain(value):
     except (TypeError, ValueError):
         pass
     if hasattr(value, "item"):
-        return value.item()
-    return value
+        value = value.item()
+    return int(value) if whole else value
 
 
 def send_batches(
@@ -185,4 +166,5 @@ def send_batches(
     ship_by_value(sys.modules[__name__])
     fields = fields or [c for c in updates.columns if c != "record_id"]
     spread = updates.repartition(parallel_calls, "record_id").sortWithinPartitions("record_id")
-    return spread.mapInPandas(_delivery(send, batch_size, fields), STATUS_SCHEMA)
+    whole = frozenset(name for name, kind in updates.dtypes if kind in ("tinyint", "smallint", "int", "bigint"))
+    return spread.mapInPandas(_delivery(send, batch_size, fields, whole), STATUS_SCHEMA)

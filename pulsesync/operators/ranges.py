@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsesync.runtime import new_output_dir
 from pulsesync.functions.timefns import ntz
 from pulsesync.settings import SummarySettings
 
@@ -60,6 +61,11 @@ def positioned(accounts: DataFrame, order=("created_at", "id")) -> DataFrame:
     with_part = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id()
     )
+    # a second sort may cut its partitions elsewhere, so both steps below read
+    # this one copy
+    path = new_output_dir(accounts.sparkSession, "positions")
+    with_part.write.parquet(path)
+    with_part = accounts.sparkSession.read.schema(with_part.schema).parquet(path)
     # monotonically_increasing_id encodes the partition in its upper bits;
     # the row's place inside its partition is the id minus the partition base.
     sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

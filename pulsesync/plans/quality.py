@@ -14,8 +14,6 @@ from pulsesync.runtime import new_output_dir
 from pulsesync.sources import loaders
 from pulsesync.sources.readers import Tables, table_path
 
-_TRIM = r"^[ \t]+|[ \t]+$"
-
 
 def load_heartbeats(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
     """Load the heartbeat files into a clean, day-partitioned table."""
@@ -76,14 +74,14 @@ def validate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     ``untrimmed``, ``malformed`` or ``shared``; case never counts."""
     accounts = Tables(spark, source_dir).accounts.select("id", "email")
     email = F.col("email")
-    trimmed = F.regexp_replace(email, _TRIM, "")
+    trimmed = F.trim(email, F.lit(" \t"))
     nonempty = present("email")
     holders = accounts.where(nonempty).groupBy("email").agg(F.count(F.lit(1)).alias("_holders"))
     j = accounts.join(holders, "email", "left")
     rules = {
         "null_email": email.isNull(),
         "empty_email": email == F.lit(""),
-        "untrimmed": nonempty & email.rlike(r"^[ \t]|[ \t]$"),
+        "untrimmed": nonempty & (F.trim(email, F.lit(" \t")) != email),
         "malformed": nonempty & (~trimmed.rlike(r"^[^@]+@[^@]+$") | trimmed.contains(" ")),
         "shared": F.coalesce(F.col("_holders"), F.lit(0)) > 1,
     }

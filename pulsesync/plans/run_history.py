@@ -27,7 +27,7 @@ from pulsesync.functions.timefns import epoch_micros
 from pulsesync.operators.asof import with_asof_index
 from pulsesync.operators.gaps import credited
 from pulsesync.operators.ranges import activity_rows, positioned
-from pulsesync.runtime import broadcast_if_small, ensure_checkpoint_dir
+from pulsesync.runtime import ensure_checkpoint_dir
 from pulsesync.settings import MICROS_PER_SECOND, SummarySettings
 from pulsesync.sources.readers import Tables
 
@@ -95,7 +95,7 @@ def recent_metrics_per_clock(heartbeats: DataFrame, clocks: DataFrame, settings:
         F.lead("k").over(w).alias("_lower"),
     )
     spread = suffix.withColumn("k", F.explode(F.sequence(F.coalesce(F.col("_lower") + 1, F.lit(0).cast("long")), F.col("k"))))
-    return spread.join(broadcast_if_small(points.select("as_of", "k")), "k").select(
+    return spread.join(points.select("as_of", "k"), "k").select(
         "as_of", "user_id", "recent_us", "machines", "installations"
     )
 
@@ -155,7 +155,7 @@ def window_expiry_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     step = clocks.select(F.col("as_of").alias("_prev"), F.col("k")).join(
         clocks.select("as_of", (F.col("k") - 1).alias("k")), "k"
     ).select("_prev", "as_of")
-    step = broadcast_if_small(step.checkpoint())
+    step = step.checkpoint()
     before = per_run.join(step, per_run["as_of"] == step["_prev"]).select(
         step["as_of"], "id", F.col("thirty_day_hours_logged").alias("before")
     )

@@ -50,14 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` (or the context's checkpoint folder) comes
     first; without it, a sub-folder of the session's warehouse
-    (``spark.sql.warehouse.dir``), which a cluster keeps on shared storage.
+    (``spark.sql.warehouse.dir``), unless a cluster has that on local disks.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if warehouse:
+        on_one_machine = spark.sparkContext.master.split("[")[0] == "local"
+        if warehouse and (on_one_machine or ("://" in warehouse and not warehouse.startswith("file:"))):
             path = f"{warehouse.rstrip('/')}/_pulsesync_shared"
     if not path:
         raise RuntimeError(
@@ -91,20 +92,3 @@ def ship_by_value(*modules) -> None:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/pulsesync/{job}/{uuid.uuid4().hex}"
-
-
-# Row limit under which a table is hinted for broadcast; above it, the
-# join is left to Spark's own size threshold and AQE.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """``df`` with a broadcast hint only when it is proven small.
-
-    Meant for tables whose size grows with time rather than with the data
-    (a schedule, its calendar, commit markers): their rows are counted, a
-    cheap job on such a table, and the hint is given only under the limit.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.count() <= max_rows else df

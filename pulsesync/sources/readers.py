@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pulsesync.sources import schemas
 
 
+TEXT_FORMATS = ("csv", "json")
+
+
 def table_path(source_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -27,11 +30,20 @@ def read_table(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read ``path`` with ``schema``; fails if a column cannot be read as declared."""
-    reader = spark.read.format(fmt).schema(schema)
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load(path)
+    """Read ``path`` with ``schema``.
+
+    Files that carry a schema must have every declared column with its type;
+    text files must parse in every row.  Anything else raises an error, because
+    a missing column would otherwise read as NULL.
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if fmt in TEXT_FORMATS:
+        return reader.option("mode", "FAILFAST").schema(schema).load(path)
+    stored = {f.name: f.dataType for f in reader.load(path).schema.fields}
+    wrong = [f.name for f in schema.fields if stored.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{path}: columns missing or of another type: {', '.join(wrong)}")
+    return reader.schema(schema).load(path)
 
 
 def read_accounts(spark: SparkSession, path: str, **kw) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from pulsesync.runtime import broadcast_if_small
 
 MARKERS = "_commits"
 TAGS = [StructField("batch", LongType()), StructField("attempt", StringType())]
@@ -80,5 +79,5 @@ class BatchLog:
         found = self._read(name, schema)
         if found is None:
             return self.spark.createDataFrame([], StructType(list(schema.fields) + (TAGS if keep_tags else [])))
-        rows = found.join(broadcast_if_small(self.markers()), ["batch", "attempt"], "left_semi")
+        rows = found.join(self.markers(), ["batch", "attempt"], "left_semi")
         return rows if keep_tags else rows.drop("batch", "attempt")

@@ -60,7 +60,7 @@ def ingest_batch(spark: SparkSession, table_dir: str):
     return process
 
 
-def ingest(spark: SparkSession, source: str, table_dir: str, max_files_per_trigger: int = 1):
+def ingest(spark: SparkSession, source: str, table_dir: str, max_files_per_trigger: int = 1000):
     """Drain the arrived files into ``table_dir/heartbeats`` and
     ``table_dir/quarantine``; progress is kept in ``table_dir/_checkpoint``."""
     stream = heartbeat_stream(spark, source, max_files_per_trigger)
@@ -112,15 +112,15 @@ def copies_partial(batch: DataFrame) -> DataFrame:
     return batch.groupBy(utc_day("created_at").alias("day"), "id").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def monitor_arrivals(spark, source, state_dir, max_files_per_trigger=1):
+def monitor_arrivals(spark, source, state_dir, max_files_per_trigger=1000):
     return _monitor(spark, source, state_dir, "arrivals", arrival_partial, max_files_per_trigger)
 
 
-def monitor_late(spark, source, state_dir, max_files_per_trigger=1):
+def monitor_late(spark, source, state_dir, max_files_per_trigger=1000):
     return _monitor(spark, source, state_dir, "late", late_partial, max_files_per_trigger)
 
 
-def monitor_copies(spark, source, state_dir, max_files_per_trigger=1):
+def monitor_copies(spark, source, state_dir, max_files_per_trigger=1000):
     return _monitor(spark, source, state_dir, "copies", copies_partial, max_files_per_trigger)
 
 

@@ -3,8 +3,8 @@ current as heartbeats stream in.
 
 State (all written exactly once per micro-batch under one folder):
 
-* ``points`` -- ``(user_id, time, rows, day)`` for in-range rows of known
-  accounts, partitioned by day;
+* ``points`` -- ``(user_id, time, rows, day)`` for all in-range rows,
+  partitioned by day;
 * ``day_credit`` -- versions of ``(user_id, day, credit_us, rows)``; a
   batch writes a version only for the days whose value it changed;
 * ``devices`` -- per batch, ``(user_id, machine, installation)`` with the
@@ -116,13 +116,13 @@ class CreditState:
         return self.log.read("devices", DEVICES)
 
     # ---- one micro-batch
-    def apply(self, batch: DataFrame, batch_id: int, accounts: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         attempt = self.log.begin(batch_id)
         if attempt is None:
             return
         s = self.settings
         rows = in_range(batch, s).where(F.col("user_id").isNotNull())
-        rows = rows.join(accounts.select(F.col("id").alias("user_id")), "user_id", "left_semi").persist()
+        rows = rows.persist()
         new = rows.groupBy("user_id", "time").agg(F.count(F.lit(1)).alias("rows")).withColumn("day", utc_day("time"))
         new = new.persist()
         try:
@@ -162,9 +162,12 @@ class CreditState:
         return cmp.where(differs).select("user_id", "day", "credit_us", "rows")
 
     # ---- results
-    def daily_hours(self) -> DataFrame:
-        """``id, day, hours, heartbeats`` per account and UTC day."""
-        d = self.day_credit()
+    def daily_hours(self, accounts: DataFrame) -> DataFrame:
+        """``id, day, hours, heartbeats`` per account and UTC day.
+
+        The state holds every user's rows, so heartbeats that arrive before
+        their account count as soon as it exists."""
+        d = self.day_credit().join(accounts.select(F.col("id").alias("user_id")), "user_id", "left_semi")
         return d.select(F.col("user_id").alias("id"), "day", to_hours(F.col("credit_us")).alias("hours"), F.col("rows").alias("heartbeats"))
 
     def user_metrics(self, as_of) -> DataFrame:
@@ -242,7 +245,7 @@ def track_credit(
     state_dir: str,
     accounts: DataFrame,
     settings: SummarySettings | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     summary_as_of=None,
 ) -> CreditState:
     """Drain arrived files into the credit state under ``state_dir``.
@@ -255,7 +258,7 @@ def track_credit(
     state.latest_summary = None
 
     def process(df: DataFrame, batch_id: int) -> None:
-        state.apply(df, batch_id, accounts)
+        state.apply(df, batch_id)
         if summary_as_of is not None:
             state.latest_summary = state.write_summary(accounts, as_of=summary_as_of)
 

@@ -37,7 +37,7 @@ def track_sessions(
     source: str,
     state_dir: str,
     settings: SummarySettings | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ):
     """Drain arrived files into session fragments under ``state_dir``."""
     s = (settings or SummarySettings()).validate()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulsesync.sources import schemas
 
 
-def heartbeat_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
+def heartbeat_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000, fmt: str = "parquet") -> DataFrame:
     """Heartbeat files arriving under ``path`` (a folder or a glob), read
     with the declared schema, oldest file first."""
     return (

@@ -88,8 +88,8 @@ def test_incremental_credit_equals_batch(spark, tmp_path, frames):
     parts, accounts = frames
     state = CreditState(spark, str(tmp_path / "credit"))
     for i, part in enumerate(parts):
-        state.apply(part, i, accounts)
-    state.apply(parts[1], 1, accounts)  # a replayed batch changes nothing
+        state.apply(part, i)
+    state.apply(parts[1], 1)  # a replayed batch changes nothing
 
     source = tmp_path / "tables"
     accounts.write.parquet(str(source / "accounts.parquet"))
@@ -97,7 +97,7 @@ def test_incremental_credit_equals_batch(spark, tmp_path, frames):
     everything.write.parquet(str(source / "heartbeats.parquet"))
 
     want = sorted(map(tuple, heartbeat_reports.daily_hours(spark, str(source)).collect()))
-    got = sorted(map(tuple, state.daily_hours().collect()))
+    got = sorted(map(tuple, state.daily_hours(accounts).collect()))
     assert got == want
 
     for as_of in [datetime(2025, 1, 31, 10), datetime(2025, 1, 31, 10, 0, 30), datetime(2025, 2, 9, 10, 1)]:
@@ -109,7 +109,7 @@ def test_only_changed_days_get_new_versions(spark, tmp_path, frames):
     parts, accounts = frames
     state = CreditState(spark, str(tmp_path / "credit"))
     for i, part in enumerate(parts):
-        state.apply(part, i, accounts)
+        state.apply(part, i)
     versions = state.log.read("day_credit", state.day_credit().schema, keep_tags=True)
     last = versions.where(F.col("batch") == 2).select("user_id", "day").collect()
     # the third batch lands on a's first day, b's evening and a day in
@@ -175,7 +175,7 @@ def test_any_arrival_order_gives_the_batch_summary(spark, tmp_path_factory, data
     )
     state = CreditState(spark, str(tmp_path_factory.mktemp("arrival") / "credit"))
     for i, piece in enumerate(pieces):
-        state.apply(spark.createDataFrame(piece, schemas.HEARTBEATS), i, accounts)
+        state.apply(spark.createDataFrame(piece, schemas.HEARTBEATS), i)
     everything = spark.createDataFrame(rows, schemas.HEARTBEATS)
     for as_of in [datetime(2025, 1, 31, 10), datetime(2025, 2, 6, 0, 1)]:
         want = activity_summary(accounts, everything, SummarySettings(as_of=as_of))
