@@ -3,13 +3,12 @@
 The summary is assembled from two independent aggregations of the
 in-range rows, each shaped for its own cost:
 
-* **credit totals** need time order, so they go through the bucketed gap
-  window (:mod:`pulsesync.operators.gaps`), which shuffles only
-  ``(user_id, time)``;
+* **credit totals** need time order, so they are added up per user and time
+  bucket, which shuffles only ``(user_id, time)``;
 * **device sets** (distinct machines and installations, first and last
-  heartbeat) need no order: a plain ``groupBy`` whose partial aggregation
-  collapses rows to one small set per user and task before the shuffle, so
-  even a user holding a third of all rows sends only its distinct values.
+  heartbeat) need no order: partial aggregation collapses rows to one per
+  user, installation and task before the shuffle, so even a user holding a
+  third of all rows sends only its distinct values.
 
 Both results have one row per user id; orphan ids are dropped by the final
 join to the accounts.
@@ -17,12 +16,13 @@ join to the accounts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsesync.functions.credit import hours_or_zero
+from pulsesync.functions.credit import hours_or_zero, row_credit
 from pulsesync.functions.keys import installation_key
-from pulsesync.operators.gaps import credited
+from pulsesync.functions.timefns import micros_between, time_bucket
+from pulsesync.operators.gaps import BUCKET
 from pulsesync.operators.ranges import activity_rows
 from pulsesync.settings import SummarySettings
 
@@ -34,26 +34,49 @@ def credit_totals(rows: DataFrame, settings: SummarySettings) -> DataFrame:
 
     A gap that straddles the window cutoff is credited wholly to the later
     row, so it counts as recent exactly when that row is.
+
+    The rows are read and shuffled once.  Each (user, time bucket) adds up its
+    own gaps; the gap before its first row comes from the small table of
+    buckets.
     """
-    scored = credited(rows.select("user_id", "time", "recent"), settings)
-    return scored.groupBy("user_id").agg(
-        F.sum("credit_us").alias("total_us"),
-        F.sum(F.when(F.col("recent"), F.col("credit_us"))).alias("recent_us"),
+    credit = lambda gap: row_credit(gap, settings.floor_us, settings.cap_us, settings.credit_first)
+    in_bucket = Window.partitionBy("user_id", BUCKET).orderBy("time")
+    scored = rows.select("user_id", "time", "recent", time_bucket("time", settings.bucket_us).alias(BUCKET))
+    scored = scored.withColumn("_prev", F.lag("time").over(in_bucket))
+    earned = F.when(F.col("_prev").isNotNull(), credit(micros_between("_prev", "time")))
+    buckets = scored.groupBy("user_id", BUCKET).agg(
+        F.min("time").alias("_first"),
+        F.max("time").alias("_last"),
+        F.sum(earned).alias("_us"),
+        F.sum(F.when(F.col("recent"), earned)).alias("_recent_us"),
+        F.bool_and("recent").alias("_all_recent"),  # true when the first row is recent
+    )
+    before = F.lag("_last").over(Window.partitionBy("user_id").orderBy(BUCKET))
+    buckets = buckets.withColumn("_before", before).withColumn("_first_us", credit(micros_between("_before", "_first")))
+    or_zero = lambda value: F.coalesce(value, F.lit(0).cast("long"))
+    return buckets.groupBy("user_id").agg(
+        F.sum(or_zero(F.col("_us")) + F.col("_first_us")).alias("total_us"),
+        F.sum(or_zero(F.col("_recent_us")) + F.when(F.col("_all_recent"), F.col("_first_us")).otherwise(0)).alias("recent_us"),
     )
 
 
 def device_sets(rows: DataFrame) -> DataFrame:
     """Per user: span, row count and distinct machines and installations.
 
-    Lists are sorted by byte order.  Recent lists are NULL when the user has
-    no recent row, and ``[]`` when its recent values are all NULL.
+    Rows are first reduced to one per user and installation, so the sets are
+    built from few rows.  Lists are sorted by byte order.  Recent lists are
+    NULL when the user has no recent row, and ``[]`` when its recent values are
+    all NULL.
     """
-    keyed = rows.withColumn("installation", installation_key())
+    devices = rows.groupBy("user_id", "editor", "operating_system", "machine").agg(
+        F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("n"), F.bool_or("recent").alias("recent")
+    )
+    keyed = devices.withColumn("installation", installation_key())
     recent = F.col("recent")
     agg = keyed.groupBy("user_id").agg(
-        F.min("time").alias("first_heartbeat"),
-        F.max("time").alias("last_heartbeat"),
-        F.count(F.lit(1)).alias("heartbeats"),
+        F.min("first").alias("first_heartbeat"),
+        F.max("last").alias("last_heartbeat"),
+        F.sum("n").alias("heartbeats"),
         F.bool_or(recent).alias("any_recent"),
         F.collect_set("machine").alias("_m"),
         F.collect_set(F.when(recent, F.col("machine"))).alias("_rm"),

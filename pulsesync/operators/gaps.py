@@ -13,9 +13,8 @@ are windowed per ``(user_id, time bucket)``:
    the last time of the previous non-empty bucket;
 3. that value fills in the first row of each bucket.
 
-Both the bucket aggregate and the join reuse the shuffle of step 1 (same
-``(user_id, bucket)`` hash partitioning), so the heartbeats are scanned and
-shuffled once.
+All steps partition by ``(user_id, bucket)``.  Jobs that only need totals use
+:func:`pulsesync.operators.activity.credit_totals`, which needs no join.
 """
 
 from __future__ import annotations

@@ -76,6 +76,7 @@ STATUS_SCHEMA = T.StructType(
         T.StructField("record_id", T.StringType()),
         T.StructField("status", T.StringType()),
         T.StructField("call_size", T.LongType()),
+        T.StructField("reason", T.StringType()),
     ]
 )
 SENT = "sent"
@@ -105,11 +106,13 @@ def _delivery(send: Sender, batch_size: int, fields: list[str], whole: frozenset
         ]
         try:
             send(records)
-            status = SENT
-        except Exception:
-            status = WRITE_FAILED
+            status, reason = SENT, None
+        except Exception as error:
+            status, reason = WRITE_FAILED, f"{type(error).__name__}: {error}"
         n = len(call)
-        return pd.DataFrame({"record_id": call["record_id"].to_numpy(), "status": [status] * n, "call_size": [n] * n})
+        return pd.DataFrame(
+            {"record_id": call["record_id"].to_numpy(), "status": [status] * n, "call_size": [n] * n, "reason": [reason] * n}
+        )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending = None
@@ -147,13 +150,14 @@ def send_batches(
     fields: list[str] | None = None,
 ) -> DataFrame:
     """Deliver ``updates`` (``record_id`` plus fields) in calls of at most
-    ``batch_size`` records; one ``record_id, status, call_size`` row each.
+    ``batch_size`` records; one ``record_id, status, call_size, reason``
+    row each.
 
     Records are hash-partitioned by id into ``parallel_calls`` partitions,
     which bounds how many calls are in flight at once; inside a partition
     they are sorted by id and cut into consecutive calls, so a retried task
     sends exactly the same calls again.  A failing call marks its records
-    ``write_failed`` and delivery continues.  Only a partition's last call
+    ``write_failed`` with the error as ``reason``, and delivery continues.  Only a partition's last call
     can be short, and no call is empty.
 
     The result has side effects: write it once (see :func:`publish`) and

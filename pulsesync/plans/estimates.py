@@ -2,8 +2,8 @@
 
 Each estimate is one aggregation whose partial state per task is a small
 fixed-size sketch (HyperLogLog++ for distinct counts, a Greenwald-Khanna
-summary for quantiles), so the shuffle carries sketches rather than rows or
-distinct values, whatever the size of the input.
+summary for quantiles).  Rows are first reduced per user, and only then checked
+against the accounts, so the heartbeats are never shuffled to drop a few ids.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ def approx_daily_active_accounts(spark: SparkSession, source_dir: str) -> DataFr
     """``day, active_accounts``: estimated distinct accounts per UTC day of
     heartbeat time, over every heartbeat of a known account."""
     tables = Tables(spark, source_dir)
-    rows = _of_accounts(tables.heartbeats.select("user_id", "time"), tables.accounts)
-    return rows.groupBy(utc_day("time").alias("day")).agg(
+    days = tables.heartbeats.select("user_id", utc_day("time").alias("day")).distinct()
+    return _of_accounts(days, tables.accounts).groupBy("day").agg(
         F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("active_accounts")
     )
 
@@ -48,8 +48,8 @@ def approx_distinct_installations(
     """One row: estimated distinct machines and installations in the range."""
     s = (settings or SummarySettings()).validate()
     tables = Tables(spark, source_dir)
-    rows = _of_accounts(activity_rows(tables.heartbeats, s), tables.accounts)
-    return rows.agg(
+    devices = activity_rows(tables.heartbeats, s).select("user_id", "editor", "operating_system", "machine").distinct()
+    return _of_accounts(devices, tables.accounts).agg(
         F.approx_count_distinct("machine", DISTINCT_RSD).cast("double").alias("machines"),
         F.approx_count_distinct(installation_key(), DISTINCT_RSD).cast("double").alias("installations"),
     )
@@ -93,6 +93,7 @@ def heavy_hitter_machines(
     """
     s = (settings or SummarySettings()).validate()
     tables = Tables(spark, source_dir)
-    rows = _of_accounts(activity_rows(tables.heartbeats, s, columns=["user_id", "time", "machine"]), tables.accounts)
-    counts = rows.where(F.col("machine").isNotNull()).groupBy("machine").agg(F.count(F.lit(1)).alias("heartbeats"))
+    rows = activity_rows(tables.heartbeats, s, columns=["user_id", "time", "machine"]).where(F.col("machine").isNotNull())
+    per_user = rows.groupBy("user_id", "machine").agg(F.count(F.lit(1)).alias("n"))
+    counts = _of_accounts(per_user, tables.accounts).groupBy("machine").agg(F.sum("n").alias("heartbeats"))
     return counts.orderBy(F.col("heartbeats").desc(), F.col("machine")).limit(k)

@@ -21,6 +21,7 @@ from pulsesync.operators.ranges import activity_rows, cohort, in_range
 from pulsesync.operators.sessions import session_stats, sessions
 from pulsesync.settings import SummarySettings
 from pulsesync.sources.readers import Tables
+from pulsesync.sources.tables import publish
 
 
 def _settings(settings: SummarySettings | None) -> SummarySettings:
@@ -47,7 +48,8 @@ def cohort_heartbeats(
     """In-range heartbeats of the accounts at sign-up positions
     ``offset+1 .. offset+limit``."""
     tables = Tables(spark, source_dir)
-    ids = cohort(tables.accounts, limit, offset).select(F.col("id").alias("user_id"))
+    # written first: Spark then knows how few ids it joins to the heartbeats
+    ids = publish(spark, cohort(tables.accounts, limit, offset).select(F.col("id").alias("user_id")), "cohort")
     rows = in_range(tables.heartbeats, _settings(settings))
     return rows.join(ids, "user_id", "left_semi").select(*rows.columns)
 

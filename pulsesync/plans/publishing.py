@@ -18,7 +18,7 @@ from pulsesync.operators.publish import DryRunSender, Sender, apply_updates, sen
 from pulsesync.plans.sync import SyncPlan, outcome_totals
 from pulsesync.runtime import ensure_checkpoint_dir, new_output_dir
 from pulsesync.settings import SummarySettings, SyncSettings
-from pulsesync.sources.readers import Tables
+from pulsesync.sources.readers import TableFrames, Tables
 from pulsesync.sources.schemas import PUBLISHED_FIELDS
 from pulsesync.sources.tables import publish
 
@@ -55,7 +55,8 @@ def send_update_batches(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Send the planned updates in calls of at most ``batch_size`` records
-    and write one delivery status per record.
+    and write one delivery status per record; the written table also holds
+    the reason of every failure.
 
     ``sender`` defaults to a dry run that rejects calls holding a record in
     ``failing``.  No call is made when the plan is empty.
@@ -63,8 +64,8 @@ def send_update_batches(
     sync = (sync or SyncSettings()).validate()
     plan = _planned(spark, source_dir, settings, sync)
     updates = plan.updates.drop("account_id", "matched_on")
-    statuses = send_batches(updates, sender or DryRunSender(failing), sync.batch_size)
-    return publish(spark, statuses, "write_statuses", output_dir)
+    statuses = send_batches(updates, sender or DryRunSender(failing), sync.batch_size, sync.parallel_calls)
+    return publish(spark, statuses, "write_statuses", output_dir).select("record_id", "status", "call_size")
 
 
 def sync_report(
@@ -115,7 +116,7 @@ class SyncRun:
 
 def run_hourly_sync(
     spark: SparkSession,
-    source_dir: str,
+    source: str | TableFrames,
     settings: SummarySettings | None = None,
     sync: SyncSettings | None = None,
     sender: Sender | None = None,
@@ -126,13 +127,14 @@ def run_hourly_sync(
 
     Every step writes its table under ``output_dir`` and the next step reads
     the written copy, so the summary is computed once and the sends happen
-    once even though several reports use them.  A source that cannot be
+    once even though several reports use them.  ``source`` is a folder of
+    tables, or the tables themselves, for example from a database.  A source that cannot be
     read as declared raises and nothing is sent.
     """
     settings = (settings or SummarySettings()).validate()
     sync = (sync or SyncSettings()).validate()
     out = output_dir or new_output_dir(spark, "hourly_sync")
-    tables = Tables(spark, source_dir)
+    tables = Tables(spark, source) if isinstance(source, str) else source
 
     summary = publish(spark, activity_summary(tables.accounts, tables.heartbeats, settings), "summary", f"{out}/summary")
     records = tables.sync_records
@@ -142,7 +144,7 @@ def run_hourly_sync(
     fields = [sync.prefix + f for f in PUBLISHED_FIELDS]
     statuses = publish(
         spark,
-        send_batches(updates.select("record_id", *fields), sender or DryRunSender(failing), sync.batch_size),
+        send_batches(updates.select("record_id", *fields), sender or DryRunSender(failing), sync.batch_size, sync.parallel_calls),
         "statuses",
         f"{out}/statuses",
     )

@@ -67,7 +67,8 @@ def cohort_backfill(
     the heartbeat table before any gap work.
     """
     tables = Tables(spark, source_dir)
-    picked = cohort(tables.accounts, limit, offset)
+    # written first: Spark then knows how few accounts it joins to the heartbeats
+    picked = publish(spark, cohort(tables.accounts, limit, offset), "cohort")
     accounts = tables.accounts.join(picked.select("id", "position"), "id")
     heartbeats = tables.heartbeats.join(
         picked.select(F.col("id").alias("user_id")), "user_id", "left_semi"

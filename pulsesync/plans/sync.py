@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsesync.functions.keys import email_key, present
-from pulsesync.functions.payload import json_list_length
+from pulsesync.functions.payload import clean_json_list, json_list_length
 from pulsesync.operators.activity import activity_summary
 from pulsesync.operators.publish import to_payload
 from pulsesync.operators.ranges import activity_rows
@@ -107,26 +107,19 @@ class SyncPlan:
         ``statuses`` (``record_id, status``) marks records whose write
         failed; without it every won record counts as updated.
         """
-        everyone = self.summary.select("id")
-        matched = self.matches.select("id", "record_id", "matched_on")
-        won = self.record_winners.select("record_id", F.col("account_id").alias("_winner"))
-        status = self._failed(statuses)
-        j = everyone.join(matched, "id", "left").join(won, "record_id", "left").join(status, "record_id", "left")
-        kept = F.col("_kept")
-        j = j.join(self.kept.select("id", F.lit(True).alias("_kept")), "id", "left")
+        matched = self.matches.select("id", "record_id", "matched_on", F.lit(True).alias("_kept"))
+        # statuses meet the winners by record, where no key is NULL or repeated
+        won = self.record_winners.select("record_id", F.col("account_id").alias("id"))
+        won = won.join(self._failed(statuses), "record_id", "left").select("id", F.lit(True).alias("_won"), "_failed")
+        j = self.summary.select("id").join(matched, "id", "left").join(won, "id", "left")
         outcome = (
-            F.when(kept.isNull(), F.lit("superseded"))
+            F.when(F.col("_kept").isNull(), F.lit("superseded"))
             .when(F.col("record_id").isNull(), F.lit("unmatched"))
-            .when(F.col("_winner") != F.col("id"), F.lit("lost_conflict"))
+            .when(F.col("_won").isNull(), F.lit("lost_conflict"))
             .when(F.coalesce(F.col("_failed"), F.lit(False)), F.lit("write_failed"))
             .otherwise(F.lit("updated"))
         )
-        return j.select(
-            "id",
-            outcome.alias("outcome"),
-            F.when(kept.isNotNull(), F.col("record_id")).alias("record_id"),
-            F.when(kept.isNotNull(), F.col("matched_on")).alias("matched_on"),
-        )
+        return j.select("id", outcome.alias("outcome"), "record_id", "matched_on")
 
     @staticmethod
     def _failed(statuses: DataFrame | None) -> DataFrame:
@@ -340,22 +333,20 @@ def count_list_mismatch(spark: SparkSession, source_dir: str, settings: SummaryS
     settings = settings or SummarySettings()
     tables = Tables(spark, source_dir)
     summary = activity_summary(tables.accounts, tables.heartbeats, settings)
-    payload = to_payload(summary, settings.as_of)
     pairs = list(zip(COUNT_FIELDS, LIST_FIELDS))
-    j = summary.select("id", *COUNT_FIELDS).join(payload.select("id", *LIST_FIELDS), "id")
     rows = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(lst).alias("field"),
                     F.col(cnt).alias("count"),
-                    json_list_length(F.col(lst)).alias("listed"),
+                    json_list_length(clean_json_list(F.col(lst))).alias("listed"),
                 )
                 for cnt, lst in pairs
             ]
         )
     )
-    out = j.select("id", rows.alias("r")).select("id", "r.field", "r.count", "r.listed")
+    out = summary.select("id", rows.alias("r")).select("id", "r.field", "r.count", "r.listed")
     return out.where(F.col("count").isNotNull() & (F.col("count") != F.col("listed")))
 
 

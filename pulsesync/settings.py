@@ -18,6 +18,7 @@ DEFAULT_WINDOW_DAYS = 30
 DEFAULT_FLOOR_SECONDS = 1.0
 DEFAULT_CAP_SECONDS = 120.0
 DEFAULT_BATCH_SIZE = 10
+DEFAULT_PARALLEL_CALLS = 8
 DEFAULT_PREFIX = ""
 
 MICROS_PER_SECOND = 1_000_000
@@ -79,12 +80,16 @@ class SummarySettings:
 
 @dataclass(frozen=True)
 class SyncSettings:
-    """Parameters of publishing: field prefix and records per write call."""
+    """Parameters of publishing: field prefix, records per write call, and
+    calls that may be in flight at once."""
 
     prefix: str = DEFAULT_PREFIX
     batch_size: int = DEFAULT_BATCH_SIZE
+    parallel_calls: int = DEFAULT_PARALLEL_CALLS
 
     def validate(self) -> "SyncSettings":
         if self.batch_size <= 0:
             raise ValueError("batch_size must be positive")
+        if self.parallel_calls <= 0:
+            raise ValueError("parallel_calls must be positive")
         return self

@@ -9,6 +9,8 @@ time column instead of one serial cursor.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +82,10 @@ def read_jdbc(
     row is filtered out.  The result is cast to ``schema``.
     """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    # zone-less times need no cast, so filters on them reach the database; Spark
+    # cannot cut slices by them, though
+    by_time = partition_column in [f.name for f in schema.fields if f.dataType.typeName() == "timestamp_ntz"]
+    reader = reader.option("preferTimestampNTZ", str(not by_time).lower())
     if partition_column:
         reader = (
             reader.option("partitionColumn", partition_column)
@@ -105,6 +111,15 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*cols)
 
 
+@dataclass(frozen=True)
+class TableFrames:
+    """Input tables that are frames already, such as those of :func:`read_jdbc`."""
+
+    accounts: DataFrame
+    heartbeats: DataFrame
+    sync_records: DataFrame
+
+
 class Tables:
     """The input tables of one source folder, read lazily with declared schemas."""
 

@@ -94,6 +94,15 @@ def test_summary_plan_has_no_expand_or_python(spark):
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time" in plan
 
 
+def test_heartbeats_are_scanned_once_per_aggregation(spark):
+    def scans(frame):
+        return sum("FileScan parquet" in line and "user_id" in line for line in _plan_text(frame).splitlines())
+
+    source = data_dir("sf0.001")
+    assert scans(heartbeat_reports.hours_logged(spark, source)) == 1
+    assert scans(summary.summary_frame(spark, source)) == 2
+
+
 def test_sync_plan_has_no_nested_loop_join(spark):
     plan = _plan_text(sync.plan_sync(spark, data_dir("sf0.001")))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
@@ -117,3 +126,7 @@ def test_partitioned_jdbc_read_round_trip(spark):
     )
     assert read.rdd.getNumPartitions() == 4
     assert sorted(map(tuple, read.collect())) == sorted(map(tuple, accounts.collect()))
+    last = F.lit(bounds[1]).cast("timestamp_ntz")
+    late = read_jdbc(spark, url, "ACCOUNTS", schemas.ACCOUNTS).where(F.col("created_at") >= last)
+    assert "GreaterThanOrEqual(created_at" in _plan_text(late)
+    assert late.count() == accounts.where(F.col("created_at") >= last).count()

@@ -8,7 +8,12 @@ import duckdb
 import pytest
 
 from oracle import data_dir
+from pulsesync.__main__ import main
+from pulsesync.operators.publish import DryRunSender
 from pulsesync.plans import heartbeat_reports, publishing, sync
+from pulsesync.sources.readers import TableFrames, Tables
+
+sender = DryRunSender()
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -35,6 +40,22 @@ def test_send_update_batches_without_failures(spark):
     assert rows and all(r["status"] == "sent" for r in rows)
 
 
+def test_run_from_a_shell_reports_failed_writes(spark, monkeypatch, capsys):
+    source = data_dir("sf0.001")
+    assert main([source, "--sender", f"{__name__}:sender"]) == 0
+    record = sync.plan_sync(spark, source).first()["record_id"]
+    monkeypatch.setitem(globals(), "sender", DryRunSender([record]))
+    assert main([source, "--sender", f"{__name__}:sender"]) == 1
+    assert "RuntimeError: target rejected 1 record(s)" in capsys.readouterr().err
+
+
+def test_hourly_run_over_frames(spark):
+    tables = Tables(spark, data_dir("sf0.001"))
+    run = publishing.run_hourly_sync(spark, TableFrames(tables.accounts, tables.heartbeats, tables.sync_records))
+    assert not run.failed
+    assert run.report.count() == tables.accounts.count()
+
+
 FUNCS = {
     "editor": heartbeat_reports.hours_by_editor,
     "operating_system": heartbeat_reports.hours_by_operating_system,
