@@ -54,7 +54,7 @@ class WordTokens:
         words = [t.split() for t in texts]
         if len(self.known) > MEMO_WORDS:
             self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
+        new = list(set().union(*words).difference(self.known))
         for k in range(0, len(new), 2000):
             self._learn(new[k : k + 2000])
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
@@ -62,13 +62,11 @@ class WordTokens:
     def _learn(self, words: list[bytes]) -> None:
         texts = [w.decode() for w in words]
         code = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
-        ids = np.array(code.ids, dtype="<u2")
-        starts = np.array([a for a, _ in code.offsets], dtype=np.int64)
-        cuts = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
-        first = 0
-        for word, cut in zip(words, cuts, strict=True):
-            self.known[word] = ids[first:cut].tobytes()
-            first = cut
+        ids = np.array(code.ids, dtype="<u2").tobytes()
+        starts = np.fromiter((a for a, _ in code.offsets), np.int64, len(ids) // 2)
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+        cuts = (2 * np.searchsorted(starts, ends)).tolist()
+        self.known.update(zip(words, (ids[a:b] for a, b in zip([0, *cuts], cuts)), strict=True))
 
 
 class Mixture:
