@@ -98,6 +98,7 @@ def resharded(docs: DataFrame, old_shard_col: str, shards: int, id_col: str = "d
     held = stored.groupBy("shard", "old", "block").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("shard").orderBy("old", "block").rowsBetween(Window.unboundedPreceding, -1)
     first = held.select("shard", "old", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+    first = written(first, "resharding/slots")  # Spark then sees how small it is and leaves the texts in place
     return stored.join(first, ["shard", "old", "block"]).select("doc.*", "size", "shard", (F.col("first") + F.col("place")).alias("slot"))
 
 
