@@ -13,8 +13,8 @@ else in the article is kept, one line per block, with character references
 decoded and white space made single.
 
 Defined cases: null or empty markup gives an empty text.  A page without an
-address shares the wrapper of the empty host.  A page that lacks its host's
-article element is read from its body.
+address shares the wrapper of the empty host.  A page without
+an article element is read from its body.
 """
 
 from __future__ import annotations
@@ -52,12 +52,14 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SKIPPED = frozenset("nav footer aside form head button select dialog menu fieldset".split())
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alerts?|popup|modal|overlay|newsletter|subscri\w+|"
+SURROUNDINGS = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alerts?|popup|modal|overlay|newsletter|subscri\w+|"
     r"signup|login|share|sharing|social|related|recommend\w*|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|comments?|respond|replies|"
-    r"footer|masthead|widgets?|toolbar|pagination|pager|search|complementary|contentinfo)(?:$|[\s_-])",
-    re.I,
+    r"footer|masthead|widgets?|toolbar|pagination|pager|search|complementary|contentinfo"
 )
+PLACES = r"site|page|main|global|primary|secondary|top|bottom|left|right|area|section|container|wrapper|wrap|inner|box|block|bar|list|links?|buttons?|form|icons?|posts?"
+# a whole class name: "site-footer" and "cookie-notice" are surroundings, "no-sidebar" and "category-social" are not
+SKIPPED_NAMES = re.compile(rf"(?:^|\s)(?:(?:{PLACES})[_-])*(?:{SURROUNDINGS})(?:[_-](?:{PLACES}|{SURROUNDINGS}))*(?:$|\s)", re.I)
 ARTICLE = re.compile(r"(?:^|\s)(?:articlebody|article-?(?:body|content|text)|post-?(?:body|content)|entry-?content|story-?body)(?:$|\s)", re.I)
 
 
@@ -78,7 +80,8 @@ def _opened(tag: str, attrs: str, inside_article: bool) -> Element:
     skip = tag in SKIPPED or tag == "header" and not inside_article or bool(names and SKIPPED_NAMES.search(names))
     skip = skip or "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
     is_article = tag in ("article", "main") or values.get("role") in ("main", "article") or bool(ARTICLE.search(names))
-    return Element(tag, f"{tag}.{re.sub('[0-9]+', '', values.get('class', ''))}{'!' if is_article else ''}", skip=skip and tag != "body")
+    kind = re.sub("[0-9]+", "", values.get("class", "")).split()[:1]  # later names often differ from page to page
+    return Element(tag, f"{tag}.{''.join(kind)}{'!' if is_article else ''}", skip=skip and tag != "body")
 
 
 def parsed(html: str) -> Element:
@@ -168,32 +171,76 @@ def learnt_wrapper(pages: list[str]) -> dict:
     return {"article": path and path.rsplit("/", 1)[1], "fixed": [] if articles else sorted(fixed)}
 
 
-def main_text(html: str, wrapper: dict) -> str:
-    """The article's blocks, one per line."""
-    root = parsed(html)
+def _size(node: Element) -> int:
+    """Length of the text outside skipped parts of the node."""
+    return len(node.text) + sum(_size(child) for child in node.children if not child.skip)
+
+
+def article_elements(root: Element) -> list[Element]:
+    """The elements that hold the page's article; the root if none is marked.
 
-    def articles(node: Element) -> Iterator[Element]:
-        if node.label == wrapper["article"] and not node.skip:
-            yield node
-        elif not node.skip:
-            for child in node.children:
-                yield from articles(child)
+    The longest marked element is the article.  Every element around it that
+    looks like surroundings makes it count a quarter, so a long comment does
+    not win, but an article inside a form does.  Elements with its label that
+    lie no deeper in surroundings belong to it, as on a page of several posts.
+    """
+    marked: list[tuple[float, int, int, Element]] = []
+
+    def walk(node: Element, depth: int, skips: int) -> None:
+        skips += node.skip
+        if node.label.endswith("!"):
+            marked.append((_size(node) / 4**skips, depth, skips, node))
+        for child in node.children:
+            if child.label:
+                walk(child, depth + 1, skips)
+
+    walk(root, 0, 0)
+    if marked:
+        _, _, limit, best = max(marked, key=lambda m: m[:2])
+        found: list[Element] = []
+
+        def collect(node: Element, skips: int) -> None:
+            skips += node.skip
+            if node.label == best.label and skips <= limit:
+                found.append(node)
+            elif skips <= limit:
+                for child in node.children:
+                    collect(child, skips)
+
+        collect(root, 0)
+        return found
+
+    def keep_wrappers(node: Element) -> None:
+        """Read forms and titled elements that hold more text than the rest."""
+        for child in node.children:
+            if child.skip and (child.tag == "form" or _has_title(child)) and _size(child) > _size(node):
+                child.skip = False
+            if child.label and not child.skip:
+                keep_wrappers(child)
 
+    keep_wrappers(root)
+    return [root]
+
+
+def _has_title(node: Element) -> bool:
+    return node.tag == "h1" or any(_has_title(child) for child in node.children)
+
+
+def main_text(html: str, wrapper: dict) -> str:
+    """The article's blocks, one per line."""
     blocks: list[list[str]] = [[]]
 
     def read(node: Element) -> None:
-        if node.skip:
-            return
         if node.tag in BLOCKS:
             blocks.append([])
         blocks[-1].append(node.text)
         for child in node.children:
-            read(child)
+            if not child.skip:
+                read(child)
         if node.tag in BLOCKS:
             blocks.append([])
 
-    found = list(articles(root)) if wrapper["article"] else []
-    for node in found or [root]:
+    for node in article_elements(parsed(html)):
         read(node)
     lines = (" ".join("".join(block).split()) for block in blocks)
     fixed = set(wrapper["fixed"])

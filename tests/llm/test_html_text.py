@@ -37,3 +37,17 @@ def test_wrapper_marks_slots_repeats_and_options():
     div = html_text._aligned(a, b).children[0]
     assert [c.label for c in div.children] == ["h2.", "li.", "p."]
     assert not div.children[0].children[0].slot and div.children[1].repeated and div.children[1].optional and div.children[2].children[0].slot
+
+
+def test_articles_inside_elements_named_like_surroundings(spark):
+    # made-up pages
+    story = "<h1>Title {n}</h1><p>A long story about {n}</p>"
+    shells = [
+        '<div class="content no-sidebar"><article>{s}</article></div>',
+        '<article class="post category-social">{s}</article>',
+        '<form id="aspnet"><nav>Menu</nav><main>{s}</main><aside><article>Other</article></aside></form>',
+        '<form><div>{s}</div><div class="site-footer">Imprint</div></form>',
+        '<div class="sidebar"><article class="social">{s}</article></div>',
+    ]
+    pages = [(n, f"http://c{n}.test/", f"<body>{shell.format(s=story.format(n=n))}</body>", None) for n, shell in enumerate(shells)]
+    assert {n: t for n, (t, _) in texts(spark, pages).items()} == {n: f"Title {n}\nA long story about {n}" for n in range(len(shells))}
