@@ -1,31 +1,28 @@
 """Main text of web pages by wrappers learnt from each host.
 
-Pages of one host share a template.  A few of them are aligned, one after the
-other, into a union-free regular expression over the element tree: equal parts
-stay, a run of equal siblings becomes a repeated group, a part that some pages
-lack becomes optional, and a text that differs becomes a slot.  The wrapper
-tells where the host keeps its article, or else which texts never change and so
-belong to the template.
-
-Every page is then read whole.  Menus, headers, footers, sidebars, notices,
-adverts, forms and comments are left out by element and by class; everything
-else in the article is kept, one line per block, with character references
-decoded and white space made single.
+Pages of one host are made from a few layouts.  A layout is told by the way to
+the element that holds the article.  Every page is read into blocks, each with
+its place: the labels of the elements around it.  Blocks are then counted over
+all pages of a layout that differ in their text.  A text that most pages with
+this place have there is part of the template; other texts fill a slot.  So a
+place may be missing from some pages, and may be repeated in a page.
+
+Menus, headers, footers, sidebars, notices, adverts, forms and comments are left
+out by element and by class.  What is left of the article is kept, one line per
+block, with character references decoded and white space made single.
 
 Defined cases: null or empty markup gives an empty text.  A page without an
-address shares the wrapper of the empty host.  A page without
-an article element is read from its body.
+address shares the layouts of the empty host.  A page without an article element
+is read from its body.  A text on fewer than three pages is never a template's.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +30,7 @@ from pyspark.sql import functions as F
 from pulsesync.llm.tables import written
 from pulsesync.llm.url_filter import url_parts
 
-SAMPLE_PAGES = 8  # pages that a host's wrapper is learnt from
+LEAST_PAGES = 3  # different pages that share a template's text
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -64,14 +61,13 @@ ARTICLE = re.compile(r"(?:^|\s)(?:articlebody|article-?(?:body|content|text)|pos
 
 
 class Element:
-    """An element, or a text if ``label`` is empty, of a page or a wrapper."""
+    """An element, or a text if ``label`` is empty."""
 
-    __slots__ = ("children", "label", "optional", "repeated", "skip", "slot", "tag", "text")
+    __slots__ = ("children", "label", "skip", "tag", "text")
 
     def __init__(self, tag: str = "", label: str = "", text: str = "", skip: bool = False):
         self.tag, self.label, self.text, self.skip = tag, label, text, skip
         self.children: list[Element] = []
-        self.optional = self.repeated = self.slot = False
 
 
 def _opened(tag: str, attrs: str, inside_article: bool) -> Element:
@@ -114,89 +110,32 @@ def parsed(html: str) -> Element:
     return root
 
 
-def _folded(nodes: list[Element]) -> list[Element]:
-    """Equal neighbours, or equal pairs of them, as one repeated group."""
-    out: list[Element] = []
-    for node in nodes:
-        for width in (1, 2):
-            if len(out) >= width and out[-width].label == node.label and node.label:
-                out[-width] = _aligned(out[-width], node)
-                out[-width].repeated = True
-                break
-        else:
-            out.append(node)
-    return out
-
-
-def _aligned(a: Element, b: Element) -> Element:
-    """The wrapper that fits both elements."""
-    out = Element(a.tag, a.label, a.text, a.skip)
-    out.optional, out.repeated = a.optional or b.optional, a.repeated or b.repeated
-    out.slot = a.slot or b.slot or a.text.split() != b.text.split()
-    left, right = _folded(a.children), _folded(b.children)
-    matcher = SequenceMatcher(None, [x.label for x in left], [x.label for x in right], autojunk=False)
-    for kind, i, j, k, n in matcher.get_opcodes():
-        if kind == "equal":
-            out.children += map(_aligned, left[i:j], right[k:n])
-        else:
-            for extra in left[i:j] + right[k:n]:
-                extra.optional = True
-                out.children.append(extra)
-    return out
-
-
-def learnt_wrapper(pages: list[str]) -> dict:
-    """Where the pages keep their article, and their template's fixed texts."""
-    trees = [parsed(page) for page in pages]
-    wrapper = trees[0]
-    for tree in trees[1:]:
-        wrapper = _aligned(wrapper, tree)
-    articles, fixed = {}, set()
-
-    def walk(node: Element, path: str) -> int:
-        """Length of the node's changing text."""
-        if node.skip:
-            return 0
-        size = len(node.text) if node.slot or len(pages) == 1 else 0
-        if not (node.label or node.slot or node.optional) and node.text.strip() and len(pages) > 2:
-            fixed.add(" ".join(node.text.split()))
-        size += sum(walk(child, f"{path}/{child.label}") for child in node.children)
-        if node.label.endswith("!"):
-            articles[path] = size
-        return size
-
-    walk(wrapper, "")
-    # the innermost of the largest: a page may wrap its article in a main element
-    path = max(articles, key=lambda p: (articles[p], len(p)), default=None)
-    return {"article": path and path.rsplit("/", 1)[1], "fixed": [] if articles else sorted(fixed)}
-
-
 def _size(node: Element) -> int:
     """Length of the text outside skipped parts of the node."""
     return len(node.text) + sum(_size(child) for child in node.children if not child.skip)
 
 
-def article_elements(root: Element) -> list[Element]:
-    """The elements that hold the page's article; the root if none is marked.
+def article_elements(root: Element) -> tuple[str, list[Element]]:
+    """The layout, and the elements that hold the article; the root if none is marked.
 
     The longest marked element is the article.  Every element around it that
     looks like surroundings makes it count a quarter, so a long comment does
     not win, but an article inside a form does.  Elements with its label that
     lie no deeper in surroundings belong to it, as on a page of several posts.
     """
-    marked: list[tuple[float, int, int, Element]] = []
+    marked: list[tuple[float, int, int, str, Element]] = []
 
-    def walk(node: Element, depth: int, skips: int) -> None:
+    def walk(node: Element, depth: int, skips: int, path: str) -> None:
         skips += node.skip
         if node.label.endswith("!"):
-            marked.append((_size(node) / 4**skips, depth, skips, node))
+            marked.append((_size(node) / 4**skips, depth, skips, path, node))
         for child in node.children:
             if child.label:
-                walk(child, depth + 1, skips)
+                walk(child, depth + 1, skips, f"{path}/{child.label}")
 
-    walk(root, 0, 0)
+    walk(root, 0, 0, "")
     if marked:
-        _, _, limit, best = max(marked, key=lambda m: m[:2])
+        _, _, limit, layout, best = max(marked, key=lambda m: m[:2])
         found: list[Element] = []
 
         def collect(node: Element, skips: int) -> None:
@@ -208,7 +147,7 @@ def article_elements(root: Element) -> list[Element]:
                     collect(child, skips)
 
         collect(root, 0)
-        return found
+        return layout, found
 
     def keep_wrappers(node: Element) -> None:
         """Read forms and titled elements that hold more text than the rest."""
@@ -219,62 +158,77 @@ def article_elements(root: Element) -> list[Element]:
                 keep_wrappers(child)
 
     keep_wrappers(root)
-    return [root]
+    return "", [root]
 
 
 def _has_title(node: Element) -> bool:
     return node.tag == "h1" or any(_has_title(child) for child in node.children)
 
 
-def main_text(html: str, wrapper: dict) -> str:
-    """The article's blocks, one per line."""
-    blocks: list[list[str]] = [[]]
+def page_blocks(html: str) -> tuple[str, list[tuple[str, str]]]:
+    """The page's layout, and place and text of the article's blocks."""
+    blocks: list[tuple[str, list[str]]] = [("", [])]
 
-    def read(node: Element) -> None:
+    def read(node: Element, path: str) -> None:
         if node.tag in BLOCKS:
-            blocks.append([])
-        blocks[-1].append(node.text)
+            path = f"{path}/{node.label}"
+            blocks.append((path, []))
+        blocks[-1][1].append(node.text)
         for child in node.children:
             if not child.skip:
-                read(child)
-        if node.tag in BLOCKS:
-            blocks.append([])
-
-    for node in article_elements(parsed(html)):
-        read(node)
-    lines = (" ".join("".join(block).split()) for block in blocks)
-    fixed = set(wrapper["fixed"])
-    return "\n".join(line for line in lines if line and line not in fixed)
-
+                read(child, path)
+                if child.tag in BLOCKS:
+                    blocks.append((path, []))
 
-def _wrapper_of_host(key: tuple, pages: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"host": [key[0]], "wrapper": [json.dumps(learnt_wrapper(sorted(pages["html"])))]})
+    layout, found = article_elements(parsed(html))
+    for node in found:
+        read(node, "")
+        blocks.append(("", []))
+    lines = ((path, " ".join("".join(block).split())) for path, block in blocks)
+    return layout, [(path, line) for path, line in lines if line]
 
 
-def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    wrappers: dict[str, dict] = {}
+def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = lambda *parts: int.from_bytes(blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
     for batch in batches:
-        texts = []
-        for html, wrapper in zip(batch.column(2), batch.column(3).to_pylist(), strict=True):
-            if wrapper not in wrappers:
-                wrappers = {wrapper: json.loads(wrapper or '{"article": null, "fixed": []}')}
-            texts.append(main_text(html.as_py() or "", wrappers[wrapper]))
-        columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, names=["id", "url", "text", "n_chars"])
+        layouts, places, lines, ends = [], [], [], [0]
+        for host, html in zip(batch.column(2).to_pylist(), batch.column(3), strict=True):
+            layout, blocks = page_blocks(html.as_py() or "")
+            layouts.append(number(host, layout))
+            numbers = {path: None if layout else number(path) for path, _ in blocks}
+            places += [numbers[path] for path, _ in blocks]
+            lines += [line for _, line in blocks]
+            ends.append(len(lines))
+        offsets = pa.array(ends, pa.int32())
+        columns = [pa.array(layouts, pa.int64()), *(pa.ListArray.from_arrays(offsets, x) for x in (pa.array(places, pa.int64()), pa.array(lines, pa.string())))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names=["id", "url", "layout", "places", "lines"])
+
+
+def _template_texts(pages: DataFrame) -> DataFrame:
+    """``layout`` and ``fixed``, the keys of its template's blocks."""
+    # pages with the same text under several addresses count once
+    different = pages.select("layout", F.xxhash64("layout", "lines").alias("content"), "places", "keys").dropDuplicates(["layout", "content"])
+    place_only = F.transform("places", lambda place: F.struct(place.alias("place"), F.lit(None).cast("bigint").alias("key")))
+    with_text = F.arrays_zip(F.col("places").alias("place"), F.col("keys").alias("key"))
+    blocks = different.select("layout", F.explode(F.array_distinct(F.concat(place_only, with_text))).alias("block")).select("layout", "block.*")
+    counts = blocks.where("place is not null").groupBy("layout", "place", "key").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    counts = written(counts, "html_text/counts")
+    places = counts.where("key is null").select("layout", "place", F.col("n").alias("pages"))
+    fixed = counts.where("key is not null").join(places, ["layout", "place"]).where(2 * F.col("n") > F.col("pages"))
+    return written(fixed.groupBy("layout").agg(F.collect_set("key").alias("fixed")), "html_text/templates")
 
 
 def extracted_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Id, address, ``text`` and ``n_chars`` of every page."""
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), url_parts(url_col)[0].alias("host"), F.coalesce(html_col, F.lit("")).alias("html"))
-    # the smallest hash of each of SAMPLE_PAGES classes: reduced before the shuffle, whatever a host's size
-    rank = F.xxhash64("url", "html")
-    lowest = rows.select("host", rank.alias("rank")).groupBy("host", F.pmod("rank", F.lit(SAMPLE_PAGES)).alias("part")).agg(F.min("rank").alias("rank"))
-    lowest = written(lowest.select("host", "rank"), "html_text/samples")
-    samples = rows.withColumn("rank", rank).join(lowest, ["host", "rank"]).dropDuplicates(["host", "rank"])
-    wrappers = written(samples.select("host", "html").groupBy("host").applyInPandas(_wrapper_of_host, "host string, wrapper string"), "html_text/wrappers")
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), url_parts(url_col)[0].alias("host"), F.col(html_col).alias("html"))
     kind = dict(rows.dtypes)["id"]
-    joined = rows.join(wrappers, "host", "left").select("id", "url", "html", "wrapper")
-    return joined.mapInArrow(_text_batches, f"id {kind}, url string, text string, n_chars bigint").withColumnRenamed("id", id_col)
+    blocks = written(rows.mapInArrow(_block_batches, f"id {kind}, url string, layout bigint, places array<bigint>, lines array<string>"), "html_text/blocks")
+    keys = F.zip_with("places", "lines", lambda place, line: F.when(place.isNotNull(), F.xxhash64(place, line)))
+    templates = _template_texts(blocks.withColumn("keys", keys))
+    slots = F.filter("lines", lambda line, k: ~F.coalesce(F.array_contains("fixed", F.get("keys", k)), F.lit(False)))
+    text = F.array_join(F.when(F.col("fixed").isNull(), F.col("lines")).otherwise(slots), "\n")
+    texts = blocks.withColumn("keys", keys).join(templates, "layout", "left").select("id", "url", text.alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint")).withColumnRenamed("id", id_col)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -32,11 +32,28 @@ def test_odd_pages(spark):
     assert out[3] == ("plain é text <", 14)
 
 
-def test_wrapper_marks_slots_repeats_and_options():
-    a, b = (html_text.parsed(f"<div><h2>Same</h2>{items}<p>{n}</p></div>") for n, items in (("x", "<li>1</li><li>2</li>"), ("y", "")))
-    div = html_text._aligned(a, b).children[0]
-    assert [c.label for c in div.children] == ["h2.", "li.", "p."]
-    assert not div.children[0].children[0].slot and div.children[1].repeated and div.children[1].optional and div.children[2].children[0].slot
+def test_wrapper_knows_slots_repeats_and_options(spark):
+    # made-up pages: the heading never changes, two pages in three have a list, and its first item is always the same
+    items = "<ul><li>Same item</li><li>Item {n}</li><li>Other {n}</li></ul>"
+    pages = [(n, "http://d.test/", f"<div><h2>Same</h2>{items.format(n=n) if n % 3 else ''}<p>{n}</p></div>", None) for n in range(12)]
+    assert {n: t for n, (t, _) in texts(spark, pages).items()} == {n: f"Item {n}\nOther {n}\n{n}" if n % 3 else str(n) for n in range(12)}
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    # made-up pages: most addresses of the host show the same story
+    page = "<body><p>Welcome</p><div><h1>Title {n}</h1><p>Story {n}</p></div></body>"
+    pages = [(n, f"http://e.test/{n}", page.format(n=max(0, n - 30)), None) for n in range(40)]
+    assert {n: t for n, (t, _) in texts(spark, pages).items()} == {n: f"Title {max(0, n - 30)}\nStory {max(0, n - 30)}" for n in range(40)}
+    assert texts(spark, pages[:20])[3][0] == "Welcome\nTitle 0\nStory 0"
+
+
+def test_every_layout_of_a_host_keeps_its_own_article(spark):
+    # made-up pages: a few show the story in another element, beside a teaser in the usual one
+    usual = [(n, "http://f.test/", f"<body><article>Usual story number {n}</article></body>", None) for n in range(30)]
+    other = '<body><main class="report"><p>A much longer report, number {n}</p></main><article>Teaser {n}</article></body>'
+    rare = [(n, "http://f.test/", other.format(n=n), None) for n in range(30, 33)]
+    out = texts(spark, usual + rare)
+    assert all(out[n][0] == (f"Usual story number {n}" if n < 30 else f"A much longer report, number {n}") for n in range(33))
 
 
 def test_articles_inside_elements_named_like_surroundings(spark):
