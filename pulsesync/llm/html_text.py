@@ -8,12 +8,14 @@ this place have there is part of the template; other texts fill a slot.  So a
 place may be missing from some pages, and may be repeated in a page.
 
 Menus, headers, footers, sidebars, notices, adverts, forms and comments are left
-out by element and by class.  What is left of the article is kept, one line per
-block, with character references decoded and white space made single.
+out by element and by class, and the template's texts also inside the article.
+What is left of it is kept, one line per block, with character references decoded
+and white space made single.
 
 Defined cases: null or empty markup gives an empty text.  A page without an
 address shares the layouts of the empty host.  A page without an article element
-is read from its body.  A text on fewer than three pages is never a template's.
+is read from its body.  A text on fewer than three pages is never a template's,
+nor is one of fewer than three words inside a marked article.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from pulsesync.llm.tables import written
 from pulsesync.llm.url_filter import url_parts
 
 LEAST_PAGES = 3  # different pages that share a template's text
+LEAST_WORDS = 3  # of a template's text inside a marked article: shorter ones, such as list items and cells, are equal by chance
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -195,8 +198,9 @@ def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for host, html in zip(batch.column(2).to_pylist(), batch.column(3), strict=True):
             layout, blocks = page_blocks(html.as_py() or "")
             layouts.append(number(host, layout))
-            numbers = {path: None if layout else number(path) for path, _ in blocks}
-            places += [numbers[path] for path, _ in blocks]
+            numbers = {path: number(path) for path in {path for path, _ in blocks}}
+            least = LEAST_WORDS if layout else 1
+            places += [numbers[path] if len(line.split(None, least - 1)) >= least else None for path, line in blocks]
             lines += [line for _, line in blocks]
             ends.append(len(lines))
         offsets = pa.array(ends, pa.int32())

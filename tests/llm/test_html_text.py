@@ -68,3 +68,10 @@ def test_articles_inside_elements_named_like_surroundings(spark):
     ]
     pages = [(n, f"http://c{n}.test/", f"<body>{shell.format(s=story.format(n=n))}</body>", None) for n, shell in enumerate(shells)]
     assert {n: t for n, (t, _) in texts(spark, pages).items()} == {n: f"Title {n}\nA long story about {n}" for n in range(len(shells))}
+
+
+def test_template_texts_inside_the_article_go(spark):
+    # made-up pages: the article holds two fixed lines without a telling class
+    article = "<article><p>From our own reporters</p><h1>Title {n}</h1><p>Story {n}</p><p>Yes</p><div>Read more of this on Monday</div></article>"
+    out = texts(spark, [(n, f"http://g.test/{n}", article.format(n=n), None) for n in range(12)])
+    assert {n: t for n, (t, _) in out.items()} == {n: f"Title {n}\nStory {n}\nYes" for n in range(12)}
