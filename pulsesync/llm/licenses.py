@@ -14,7 +14,7 @@ templates overlap, the higher coefficient stays, then the longer passage.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +22,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 LIKENESS = 0.8
 
+# licence, its name in notices and its version: siblings differ in few words, so each has its own templates
+GNU = (
+    ("GPL-1.0", "General", "1"),
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+)
+GNU_NOTICES = (
+    "This work is licensed under the GNU {name} Public License, version {version}.",
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published "
+    "by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published "
+    "by the Free Software Foundation, version {version} of the License.",
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License version {version} "
+    "as published by the Free Software Foundation.",
+)
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _sibling_templates() -> Iterator[tuple[str, str]]:
+    for licence, name, version in GNU:
+        for text in dict.fromkeys(notice.format(work=work, name=name, version=version) for notice in GNU_NOTICES for work in ("program", "library")):
+            yield licence, text
+    for code, name in CREATIVE_COMMONS.items():
+        for version, scope in CREATIVE_COMMONS_VERSIONS.items():
+            # NoDerivatives was called NoDerivs up to 3.0
+            title = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+            yield f"CC-{code}-{version}", f"Licensed under CC {code} {version}."
+            yield f"CC-{code}-{version}", f"This work is licensed under a Creative Commons {title} {version} {scope} License."
+
+
 # licence and a notice that names it, or its short text
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -40,16 +82,6 @@ TEMPLATES = (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
@@ -60,6 +92,7 @@ TEMPLATES = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ),
     ("proprietary", "All rights reserved."),
+    *_sibling_templates(),
 )
 
 WORD = re.compile(r"[^\W_]+")
@@ -101,11 +134,18 @@ class Scanner:
     def find(self, text: str) -> list[tuple[int, int, str, float]]:
         """(first word, words, licence, Dice coefficient) of every passage."""
         listed = pairs(WORD.findall(text.lower()))
+        ratio = (2 - self.likeness) / self.likeness
+        # a passage can only match if the text has that part of the template's pairs
+        shared = self.owners.keys() & set(listed)
+        counts = Counter(k for pair in shared for k in self.owners[pair])
+        possible = {k for k, n in counts.items() if len(self.sets[k]) <= ratio * n + 1e-9}
+        if not possible:
+            return []
+        owners = {pair: own for pair in shared if (own := possible.intersection(self.owners[pair]))}
         hits = defaultdict(list)
         for at, pair in enumerate(listed):
-            for k in self.owners.get(pair, ()):
+            for k in owners.get(pair, ()):
                 hits[k].append((at, pair))
-        ratio = (2 - self.likeness) / self.likeness
         found = []
         for k, where in hits.items():
             own = self.sets[k]
