@@ -8,6 +8,10 @@ own pieces from a few totals, and a hot source needs no order across tasks.
 Shares default to the sources' sizes, so that all queues end together; other
 weights hold until a queue is empty, and its share then goes to the rest.
 
+A source too small for a fair piece of every window shares a queue with others of
+about its size.  They take turns inside it by the same rule, in groups of groups
+if they are many, so that each keeps its share over a few windows.
+
 Every token lands in exactly one piece.  Only the last sequence is padded.
 
 Defined cases: a null text packs like an empty one, as its end token alone; a
@@ -19,6 +23,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +37,7 @@ from pulsesync.llm.tables import written
 LENGTH = 4096
 END = 2
 MAX_QUEUES = 64  # smaller sources share a queue
+TURN = 64  # tokens that the smallest member of a shared queue gets at a time
 MEMO_WORDS = 600_000  # words whose ids a task remembers
 
 
@@ -125,19 +131,79 @@ class Mixture:
             window += 1
 
 
+Route = list[tuple[Mixture, int, int]]  # mixture, queue in it and its window's length, from the source's own queue up
+
+
+def _grouped(sizes: list[tuple[str, int]]) -> list[list[tuple[str, int]]]:
+    """Neighbours in groups with 1/MAX_QUEUES of the tokens each; the last may have fewer."""
+    every, held, groups = sum(n for _, n in sizes), 0, [[]]
+    for source, n in sizes:
+        if held * MAX_QUEUES >= every:
+            groups.append([])
+            held = 0
+        groups[-1].append((source, n))
+        held += n
+    return groups
+
+
+def source_routes(sizes: dict[str, int], length: int, weights: dict[str, float] | None = None) -> dict[str, Route]:
+    """How every source's tokens get into the windows."""
+    tokens = lambda group: sum(n for _, n in group)
+    ordered = sorted(sizes.items(), key=lambda s: (-s[1], s[0]))
+    if weights:
+        groups = [[(s, sizes[s])] if s in sizes else [] for s in weights] + [[s for s in ordered if s[0] not in weights]]
+    else:
+        groups = _grouped(ordered)
+        if len(groups) > 1 and 1024 * tokens(groups[-1]) < tokens(ordered):
+            groups[-2:] = [groups[-2] + groups[-1]]  # too little for a queue of its own
+    routes: dict[str, Route] = {}
+    waiting = [(groups, [*weights.values(), 1.0] if weights else None, length, [])]
+    while waiting:
+        groups, shares, window, above = waiting.pop()
+        mixture = Mixture([tokens(group) for group in groups], shares)
+        for queue, group in enumerate(groups):
+            route = [(mixture, queue, window), *above]
+            if len(group) == 1:
+                routes[group[0][0]] = route
+            elif group:
+                inner = _grouped(group)
+                waiting.append((inner, None, -(-TURN * tokens(group) // min(map(tokens, inner))), route))
+    return routes
+
+
+def routed_pieces(route: Route, position: int, n: int) -> list[tuple[int, int, int, int]]:
+    """(start, length, window, offset) of the pieces of a source's document."""
+    *inner, (mixture, queue, length) = route
+    runs = [(0, position, n)]
+    for turns, member, turn in inner:
+        placed: list[tuple[int, int, int]] = []
+        for start, at, size in runs:
+            for first, part, window, offset in turns.pieces(member, at, size, turn):
+                to = window * turn + offset
+                if placed and placed[-1][1] + placed[-1][2] == to:
+                    placed[-1] = (*placed[-1][:2], placed[-1][2] + part)
+                else:
+                    placed.append((start + first, to, part))
+        runs = placed
+    pieces: list[tuple[int, int, int, int]] = []
+    for start, at, size in runs:
+        pieces += [(start + first, *piece) for first, *piece in mixture.pieces(queue, at, size, length)]
+    return pieces
+
+
 def _token_batches(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokens(tokenizer)
         part = TaskContext.get().partitionId()
-        before = [0] * (MAX_QUEUES + 1)
+        before: dict[str, int] = defaultdict(int)
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 rows = batch.slice(k, 256)
                 ids = [x + END.to_bytes(2, "little") for x in words.encode([t or b"" for t in rows.column(1).cast(pa.binary()).to_pylist()])]
-                queues, starts = rows.column(2).to_pylist(), []
-                for queue, x in zip(queues, ids, strict=True):
-                    starts.append(before[queue])
-                    before[queue] += len(x) // 2
+                sources, starts = rows.column(2).to_pylist(), []
+                for source, x in zip(sources, ids, strict=True):
+                    starts.append(before[source])
+                    before[source] += len(x) // 2
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows.column(0),
@@ -147,20 +213,20 @@ def _token_batches(tokenizer: str):
                         pa.array([len(x) // 2 for x in ids], pa.int64()),
                         pa.array(ids, pa.binary()),
                     ],
-                    names=["id", "queue", "part", "before", "n", "ids"],
+                    names=["id", "source", "part", "before", "n", "ids"],
                 )
 
     return run
 
 
-def _piece_batches(mixture: Mixture, length: int):
+def _piece_batches(routes: dict[str, Route]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner, rows = [], []
-            queues, positions, codes = (batch.column(k).to_pylist() for k in (1, 2, 3))
-            for i, (queue, position, code) in enumerate(zip(queues, positions, codes, strict=True)):
+            sources, positions, codes = (batch.column(k).to_pylist() for k in (1, 2, 3))
+            for i, (source, position, code) in enumerate(zip(sources, positions, codes, strict=True)):
                 ids = np.frombuffer(code, dtype="<u2")
-                for start, size, window, offset in mixture.pieces(queue, position, len(ids), length):
+                for start, size, window, offset in routed_pieces(routes[source], position, len(ids)):
                     crc = zlib.crc32(ids[start : start + size].astype("<u4").tobytes())
                     owner.append(i)
                     rows.append((start, size, crc, len(ids), window, offset))
@@ -189,42 +255,23 @@ def packed_pieces(
     ``tokenizer`` is the file of a tokenizer that drops white space and has up
     to 65,536 ids.  ``weights`` gives the token shares of named sources, each at
     least 1/1,024 of all; the sources it leaves out share one queue of weight 1.
+    The driver and the tasks hold one entry per source.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"))
-    if weights:
-        named = list(weights)
-        if len(named) > MAX_QUEUES or 1024 * min(weights.values()) < sum(weights.values()) + 1:
-            raise ValueError("name at most 64 sources, each with 1/1024 of the weight or more")
-    else:
-        # a source has its own queue from 1/64 of the text on, so there are 64 at most
-        sizes = texts.groupBy("source").agg(F.sum(F.length("text") + 1).alias("size"))
-        every = sizes.agg(F.sum("size")).first()[0] or 0
-        named = [r[0] for r in sizes.where(F.col("size") * MAX_QUEUES >= every).orderBy("source").collect()]
-    queue = F.coalesce(*[F.when(F.col("source") == s, k) for k, s in enumerate(named)], F.lit(len(named))) if named else F.lit(0)
+    if weights and (len(weights) > MAX_QUEUES or 1024 * min(weights.values()) < sum(weights.values()) + 1):
+        raise ValueError("name at most 64 sources, each with 1/1024 of the weight or more")
 
     kind = dict(texts.dtypes)["id"]
-    tokens = texts.select("id", "text", queue.cast("int").alias("queue")).mapInArrow(
-        _token_batches(tokenizer), f"id {kind}, queue int, part int, before bigint, n bigint, ids binary"
-    )
+    tokens = texts.select("id", "text", "source").mapInArrow(_token_batches(tokenizer), f"id {kind}, source string, part int, before bigint, n bigint, ids binary")
     tokens = written(tokens, "packing/tokens")
-    held = tokens.groupBy("queue", "part").agg(F.sum("n").alias("held"))
-    earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = written(held.select("queue", "part", "held", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("base")), "packing/bases")
-    totals = [0] * (len(named) + 1)
-    for row in bases.groupBy("queue").agg(F.sum("held")).collect():  # one row per queue
-        totals[row[0]] = row[1]
-
-    shares = [*weights.values(), 1.0] if weights else None
-    if not weights and 1024 * totals[-1] < sum(totals):
-        # too little is left for a queue of its own: it lines up behind the last source
-        *totals, rest = totals
-        if named:
-            bases = bases.withColumn("base", F.when(F.col("queue") == len(named), F.col("base") + totals[-1]).otherwise(F.col("base")))
-            totals[-1] += rest
-    placed = tokens.join(bases.select("queue", "part", "base"), ["queue", "part"])
-    served_as = F.least("queue", F.lit(len(totals) - 1)).alias("queue")
-    return placed.select("id", served_as, (F.col("base") + F.col("before")).alias("position"), "ids").mapInArrow(
-        _piece_batches(Mixture(totals, shares), length),
+    held = tokens.groupBy("source", "part").agg(F.sum("n").alias("held"))
+    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = written(held.select("source", "part", "held", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("base")), "packing/bases")
+    sizes = dict(map(tuple, bases.groupBy("source").agg(F.sum("held")).collect()))  # one row per source
+
+    placed = tokens.join(bases.select("source", "part", "base"), ["source", "part"])
+    return placed.select("id", "source", (F.col("base") + F.col("before")).alias("position"), "ids").mapInArrow(
+        _piece_batches(source_routes(sizes, length, weights)),
         f"id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint",
     ).withColumnRenamed("id", id_col)
 

@@ -55,6 +55,27 @@ def test_windows_follow_the_weights_until_a_queue_is_empty():
     assert [mixture.served(q, mixture.total) for q in range(3)] == [50_000, 9_000, 400_000]
 
 
+@pytest.mark.parametrize("sizes", [[5_000] * 100, [300_000, *range(200, 6_000, 20)], [90] * 5_000, [2_000_000, 700, 5]])
+def test_small_sources_keep_their_share(sizes):
+    routes = packing.source_routes({str(k): n for k, n in enumerate(sizes)}, 4096)
+    total, filled, cuts = sum(sizes), {}, 0
+    for k, n in enumerate(sizes):
+        served = 0
+        for start, size, window, offset in packing.routed_pieces(routes[str(k)], 0, n):
+            at = window * 4096 + offset
+            assert start == served and size > 0
+            assert abs(served - at * n / total) < 400  # never far from its share of what is packed so far
+            filled[at] = size
+            served += size
+            cuts += 1
+        assert served == n
+    end = 0
+    for at in sorted(filled):
+        assert at == end
+        end += filled[at]
+    assert end == total and cuts < total / 16
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert packing.packed_pieces(docs, TOKENIZER).collect() == []
