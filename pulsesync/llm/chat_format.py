@@ -45,12 +45,17 @@ def fingerprint(paths: Column) -> Column:
 
 
 def field_paths(record: Column) -> Column:
-    """Names of a record's fields and, for a list of objects, of theirs."""
+    """Names of a record's fields and, for a list of objects, of the fields of
+    all of them.  Other elements between the objects count as a field ``[]``."""
     names = F.json_object_keys(record)
 
     def inner(name: Column) -> Column:
-        first = F.get(F.from_json(F.element_at(F.from_json(record, "map<string,string>"), name), "array<string>"), F.lit(0))
-        return F.transform(F.coalesce(F.json_object_keys(first), F.array().cast("array<string>")), lambda k: F.concat_ws(".", name, k))
+        items = F.filter(F.from_json(F.element_at(F.from_json(record, "map<string,string>"), name), "array<string>"), lambda x: x.isNotNull())
+        keys = F.transform(items, lambda item: F.json_object_keys(item))
+        other = F.when(F.exists(keys, lambda k: k.isNull()), F.array(F.lit("[]"))).otherwise(F.array().cast("array<string>"))
+        fields = F.array_distinct(F.flatten(F.filter(keys, lambda k: k.isNotNull())))
+        paths = F.when(F.size(fields) > 0, F.concat(fields, other))
+        return F.transform(F.coalesce(paths, F.array().cast("array<string>")), lambda k: F.concat_ws(".", name, k))
 
     return F.concat(names, F.flatten(F.transform(names, inner)))
 
@@ -66,16 +71,21 @@ def _mapped(record: Column, layout: tuple) -> Column:
 
 def turns(record: Column) -> Column:
     """A record's turns, by the mapping that its layout's fingerprint selects."""
-    layout = fingerprint(field_paths(record))
-    found = F.coalesce(*[F.when(layout == fingerprint(F.array(*map(F.lit, paths))), _mapped(record, how)) for paths, how in LAYOUTS.items()])
-    known = F.coalesce(*[F.when(layout == fingerprint(F.array(*map(F.lit, paths))), True) for paths in LAYOUTS], F.lit(False))
-    unknown = F.raise_error(F.concat(F.lit("no mapping for the layout "), F.coalesce(F.array_join(field_paths(record), ", "), F.lit("(not an object)"))))
     names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
-    clean = F.transform(
-        F.coalesce(found, F.array().cast(TURNS)),
-        lambda t: F.struct(F.coalesce(names[t["role"]], t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")),
-    )
-    return F.when(known, clean).otherwise(unknown.cast(TURNS))
+
+    def mapped(paths: Column) -> Column:
+        layout = fingerprint(paths)
+        found = F.coalesce(*[F.when(layout == fingerprint(F.array(*map(F.lit, known))), _mapped(record, how)) for known, how in LAYOUTS.items()])
+        known = F.coalesce(*[F.when(layout == fingerprint(F.array(*map(F.lit, known))), True) for known in LAYOUTS], F.lit(False))
+        unknown = F.raise_error(F.concat(F.lit("no mapping for the layout "), F.coalesce(F.array_join(paths, ", "), F.lit("(not an object)"))))
+        clean = F.transform(
+            F.coalesce(found, F.array().cast(TURNS)),
+            lambda t: F.struct(F.coalesce(names[t["role"]], t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")),
+        )
+        return F.when(known, clean).otherwise(unknown.cast(TURNS))
+
+    # inside a list of one, so that the paths are found once a record
+    return F.get(F.transform(F.array(field_paths(record)), mapped), F.lit(0))
 
 
 def escaped(text: Column) -> Column:

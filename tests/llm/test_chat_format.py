@@ -48,6 +48,14 @@ def test_unknown_layouts_stop_the_job(spark):
         transcripts(spark, [{"question": "hi", "reply": "yo"}])
 
 
+@pytest.mark.parametrize("later", [{"role": "assistant", "value": "yo"}, {"role": "assistant", "content": None, "tool_calls": [{"name": "f"}]}, "yo"])
+def test_other_fields_in_later_messages_stop_the_job(spark, later):
+    """Made-up turns: the first message has a known layout, the last has not."""
+    first = {"role": "user", "content": "hi"}
+    with pytest.raises(Exception, match="no mapping for the layout"):
+        transcripts(spark, [{"messages": [first, first, later]}])
+
+
 def test_rows_by_turn_with_nulls_and_repeats(spark):
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", None), (1, 1, "assistant", "b"), (2, None, None, None)]
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("formatted", F.lit("x"))
