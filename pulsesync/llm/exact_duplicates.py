@@ -91,7 +91,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         identities = identities.unionByName(more)
 
     named = written(rows.drop("hashes").join(identities, "row"), "exact_duplicates/identities")
-    groups = named.groupBy("round", "name").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    # written, so that Spark can split the join of a group with very many rows
+    groups = written(named.groupBy("round", "name").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")), "exact_duplicates/groups")
     return named.join(groups, ["round", "name"]).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

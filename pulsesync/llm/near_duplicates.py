@@ -8,21 +8,23 @@ links.  The job runs in these steps:
    the smallest hash of each of 1,024 bins flips one bit of a 1,024-bit parity
    map.  Two maps' XOR counts the samples that only one text has, which
    estimates a high similarity closely from 128 bytes.
-2. Texts with equal shingle sets collapse to one representative, so a group of
-   exact copies costs one row from here on.
-3. Representatives that share a band are candidates.  First each is compared
-   with its band's most connected member, one pair per row.  Then only members
-   outside that member's component are compared with the rest of the band, and
-   the odd sketches filter the pairs inside the join.
-4. Candidates that pass are confirmed on their full shingle sets.
+2. Texts with equal shingle sets collapse to one, so a group of exact copies
+   costs one row from here on, however often its rows repeat.
+3. Texts that share a band are candidates.  Each is compared with a few pivots
+   of its band: the most connected member and some that a hash picks.  This
+   takes a few pairs per row and joins nearly all of a large group.
+4. In bands with members that are not in the main pivot's component, those
+   members are compared with the rest of the band.  The odd sketches rule out
+   most pairs and full shingle sets decide, both inside the join, so that it
+   gives new links only and no candidates.
 
 A link is missed only if no band agrees (below one in a million at the
 threshold).  Nothing caps bands, groups or partners, and no step gathers a
 group in one task: Spark sorts, spills and splits the joins.
 
 Defined cases: a null or blank text has no shingles and stays alone.  A null
-id gets a null component and is kept.  Rows that share an id count as one
-document that holds several texts.
+id gets a null component and is kept.  Each row goes by its own text, also if it
+shares its id with others.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ from pulsesync.operators.components import component_labels
 
 ROWS_PER_BAND = 5
 SKETCH_BITS = 1024
+PIVOTS = 4
 MISS = 1e-6  # chance that two texts at the threshold share no band
 
 
@@ -77,6 +80,10 @@ def odd_sketch(values: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def _identity(grams: np.ndarray) -> bytes | None:
+    return hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None
+
+
 def _sketch_batches(width: int, bands: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +99,7 @@ def _sketch_batches(width: int, bands: int):
                     [
                         batch.column(0).slice(a, b - a),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                        pa.array(map(_identity, sets), pa.binary()),
                         pa.array(keys, pa.list_(pa.int64())),
                         pa.array([odd_sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     ],
@@ -105,11 +112,11 @@ def _sketch_batches(width: int, bands: int):
 def _set_batches(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in shingles.slices(batch.column(1)):
-                texts = batch.column(1).slice(a, b - a).cast(pa.binary()).to_pylist()
+            for a, b in shingles.slices(batch.column(0)):
+                texts = batch.column(0).slice(a, b - a).cast(pa.binary()).to_pylist()
                 sets = shingles.shingle_sets([t or b"" for t in texts], width)
                 arrays = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), arrays], names=["id", "grams"])
+                yield pa.RecordBatch.from_arrays([pa.array(map(_identity, sets), pa.binary()), arrays], names=["same", "grams"])
 
     return run
 
@@ -132,13 +139,15 @@ def may_reach(sketch_a: str, sketch_b: str, n_a: str, n_b: str, percent: int) ->
     return sizes & (ones <= limit)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full shingle sets reach the threshold."""
-    left = sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b"))
-    both = F.size(F.array_intersect("grams_a", "grams_b"))
-    union = F.size("grams_a") + F.size("grams_b") - both
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b")
+def _linked(grams_a: str, grams_b: str, percent: int) -> Column:
+    """Whether two full shingle sets reach the threshold."""
+    both = F.size(F.array_intersect(grams_a, grams_b))
+    return 100 * both >= percent * (F.size(grams_a) + F.size(grams_b) - both)
+
+
+def _as(side: str, frame: DataFrame, *shared: str) -> DataFrame:
+    """``frame`` with ``same`` named ``side`` and every other column marked by it."""
+    return frame.select(*[F.col(c).alias(side if c == "same" else c if c in shared else f"{c}_{side}") for c in frame.columns])
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, width: int = 5) -> DataFrame:
@@ -151,37 +160,44 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         texts.mapInArrow(_sketch_batches(width, band_count(percent)), f"id {kind}, n bigint, same binary, bands array<bigint>, sketch array<bigint>"),
         "near_duplicates/sketches",
     )
-    classes = sketched.where("id is not null and n > 0").groupBy("same").agg(F.min("id").alias("id"))
-    distinct = written(sketched.join(classes, ["id", "same"], "left_semi").select("id", "n", "bands", "sketch"), "near_duplicates/distinct")
+    # the first id of each set brings its text along later
+    firsts = sketched.where("id is not null and n > 0").groupBy("same").agg(F.min("id").alias("id"))
+    distinct = written(sketched.join(firsts, ["id", "same"], "left_semi").dropDuplicates(["same"]).select("same", "id", "n", "bands", "sketch"), "near_duplicates/distinct")
 
-    rows = distinct.select("id", F.explode("bands").alias("band"))
+    rows = distinct.select("same", F.explode("bands").alias("band"))
     sizes = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = written(rows.join(sizes, "band"), "near_duplicates/bands")
-    heat = shared.groupBy("id").agg(F.sum("size").alias("heat"))
-    pivots = shared.join(heat, "id").groupBy("band").agg(F.max_by("id", F.struct("heat", "id")).alias("pivot"))
-    pivots = written(pivots, "near_duplicates/pivots")
-    sets = written(
-        texts.join(distinct.join(heat, "id", "left_semi").select("id"), "id", "left_semi").mapInArrow(_set_batches(width), f"id {kind}, grams array<bigint>"),
-        "near_duplicates/sets",
-    )
-
-    a = distinct.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
-    b = distinct.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
+    heat = shared.groupBy("same").agg(F.sum("size").alias("heat"))
+    picked = [F.max_by("same", F.xxhash64("band", "same", F.lit(k))) for k in range(1, PIVOTS)]
+    pivots = shared.join(heat, "same").groupBy("band").agg(F.max_by("same", F.struct("heat", "same")).alias("main"), F.array(*picked).alias("others"))
+    pivots = written(pivots.select("band", "main", F.array_distinct(F.concat(F.array("main"), "others")).alias("pivots")), "near_duplicates/pivots")
+    sources = texts.join(distinct.join(heat, "same", "left_semi").select("id"), "id", "left_semi")
+    sets = sources.select("text").mapInArrow(_set_batches(width), "same binary, grams array<bigint>")
+    sets = written(sets.dropDuplicates(["same"]), "near_duplicates/sets")
+
+    sketches = distinct.select("same", "n", "sketch")
     near = may_reach("sketch_a", "sketch_b", "n_a", "n_b", percent)
-    spokes = shared.join(pivots, "band").where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = written(_confirmed(spokes.join(a, "a").join(b, "b").where(near).select("a", "b"), sets, percent), "near_duplicates/first_links")
+    linked = _linked("grams_a", "grams_b", percent)
+    spokes = shared.join(pivots, "band").select(F.col("same").alias("a"), F.explode("pivots").alias("b")).where("a != b")
+    spokes = spokes.distinct().join(_as("a", sketches), "a").join(_as("b", sketches), "b").where(near).select("a", "b")
+    links = written(spokes.join(_as("a", sets), "a").join(_as("b", sets), "b").where(linked).select("a", "b"), "near_duplicates/first_links")
     labels = _labels(links)
 
-    rest = _outsiders(shared, pivots, labels, a, b, near)
-    more = written(_confirmed(rest, sets, percent), "near_duplicates/more_links")
+    members = _open_members(shared, pivots, labels)
+    details = members.select("same").distinct().join(sketches, "same").join(sets, "same")
+    members = written(members.join(details, "same"), "near_duplicates/members")
+    once = ~F.col("outside_b") | (F.col("a") < F.col("b"))
+    new = (F.col("label_a") != F.col("label_b")) & once & near & linked
+    more = _as("a", members.where("outside"), "band").join(_as("b", members, "band"), "band").where(new).select("a", "b").distinct()
     # the first components stand in for their links
     stars = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
-    labels = _labels(more.unionByName(stars))
+    labels = _labels(written(more, "near_duplicates/more_links").unionByName(stars))
 
-    groups = sketched.where("id is not null and n > 0").select("id", "same").join(classes.withColumnRenamed("id", "first"), "same")
-    groups = groups.join(labels, F.col("first") == F.col("node"), "left").groupBy("id").agg(F.min(F.coalesce("label", "first")).alias("component_id"))
-    out = sketched.select("id", "n").join(groups, "id", "left")
-    component = F.coalesce("component_id", "id")
+    grouped = distinct.select("same", "id").join(labels, F.col("same") == F.col("node"), "left").withColumn("label", F.coalesce("label", "same"))
+    smallest = grouped.groupBy("label").agg(F.min("id").alias("component_id"))
+    components = written(grouped.join(smallest, "label").select("same", "component_id"), "near_duplicates/components")
+    out = sketched.select("id", "n", "same").join(components, "same", "left")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return out.select(
         F.col("id").alias(id_col),
         F.col("n").alias("n_shingles"),
@@ -194,20 +210,15 @@ def _labels(links: DataFrame) -> DataFrame:
     return written(component_labels(links.select(F.col("a").alias("u"), F.col("b").alias("v"))), "near_duplicates/labels")
 
 
-def _outsiders(shared: DataFrame, pivots: DataFrame, labels: DataFrame, a: DataFrame, b: DataFrame, near: Column) -> DataFrame:
-    """Candidate pairs of a band that the comparison with its pivot left open:
-    members of different components, one of them outside the pivot's."""
-    named = labels.select(F.col("node"), F.col("label"))
-    members = shared.where("size > 2").join(pivots, "band").where("id != pivot")
-    members = members.join(named, F.col("id") == F.col("node"), "left").select("band", "id", "pivot", F.coalesce("label", "id").alias("label"))
-    centre = named.select(F.col("node").alias("pivot"), F.col("label").alias("centre"))
-    members = members.join(centre, "pivot", "left").withColumn("outside", F.col("label") != F.coalesce("centre", "pivot"))
-    members = written(members.select("band", "id", "label", "outside"), "near_duplicates/members")
-    left = members.where("outside").select("band", F.col("id").alias("a"), F.col("label").alias("label_a")).join(a, "a")
-    right = members.join(members.where("outside").select("band").distinct(), "band", "left_semi")
-    right = right.select("band", F.col("id").alias("b"), F.col("label").alias("label_b"), "outside").join(b, "b")
-    once = ~F.col("outside") | (F.col("a") < F.col("b"))
-    return left.join(right, "band").where((F.col("label_a") != F.col("label_b")) & once & near).select("a", "b").distinct()
+def _open_members(shared: DataFrame, pivots: DataFrame, labels: DataFrame) -> DataFrame:
+    """``band, same, label, outside`` in bands where the pivots left a pair
+    open: not every member was a pivot, and some are outside the main component."""
+    members = shared.join(pivots, "band").where(F.col("size") > F.size("pivots") + 1)
+    members = members.join(labels, F.col("same") == F.col("node"), "left").select("band", "same", "main", F.coalesce("label", "same").alias("label"))
+    centre = labels.select(F.col("node").alias("main"), F.col("label").alias("centre"))
+    members = members.join(centre, "main", "left").withColumn("outside", F.col("label") != F.coalesce("centre", "main"))
+    members = written(members.select("band", "same", "label", "outside"), "near_duplicates/labelled")
+    return members.join(members.where("outside").select("band").distinct(), "band", "left_semi")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

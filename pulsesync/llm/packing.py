@@ -20,59 +20,100 @@ null source is a queue of its own.  An empty table gives no pieces.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulsesync.llm import shingles
 from pulsesync.llm.tables import written
 
 LENGTH = 4096
 END = 2
 MAX_QUEUES = 64  # smaller sources share a queue
+PLAIN = regex.compile("[ -~\u00a1-\u024f]+")  # words of Latin letters, on which all Unicode versions agree
 TURN = 64  # tokens that the smallest member of a shared queue gets at a time
-MEMO_WORDS = 600_000  # words whose ids a task remembers
+SLICE_BYTES = 8 << 20  # texts whose words are looked up together
+MEMO_WORDS = 800_000  # words, and pieces of words, whose ids a worker remembers
 
 
 class WordTokens:
     """Token ids of white-space separated words, remembered between texts.
 
-    For tokenizers that drop white space: the ids of a text are then those of
-    its words in order.  New words are encoded together, which is much faster
-    than one call per word.
+    For byte-level tokenizers that drop white space and cut words by a pattern:
+    the ids of a text are then those of its words in order, and a word's are those
+    of its pieces.  Most new words consist of known pieces.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Little-endian 16-bit ids of every UTF-8 text."""
-        words = [t.split() for t in texts]
-        if len(self.known) > MEMO_WORDS:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        for k in range(0, len(new), 2000):
-            self._learn(new[k : k + 2000])
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        code = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
-        ids = np.array(code.ids, dtype="<u2").tobytes()
-        starts = np.fromiter((a for a, _ in code.offsets), np.int64, len(ids) // 2)
-        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-        cuts = (2 * np.searchsorted(starts, ends)).tolist()
-        self.known.update(zip(words, (ids[a:b] for a, b in zip([0, *cuts], cuts)), strict=True))
+        self.cut = regex.compile(json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "| ")
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.words: dict[str, bytes] = {"": b""}
+        self.pieces: dict[str, bytes] = {" ": b""}
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Little-endian 16-bit ids of every text."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self.words.get, distinct))
+        new = [w for w, ids in zip(distinct, known) if ids is None]
+        for k in range(0, len(new), 5000):
+            self._learn(new[k : k + 5000])
+        if new:
+            known = list(map(self.words.__getitem__, distinct))
+        ids = pa.array(known, pa.binary()).take(coded.indices)
+        if len(self.words) > MEMO_WORDS:
+            self.words = {"": b""}
+        if len(self.pieces) > MEMO_WORDS:
+            self.pieces = {" ": b""}
+        # the words' ids lie one after another, so a text's are one slice of them
+        _, ends, data = ids.buffers()
+        if not len(ids) or data is None:
+            return [b""] * len(texts)
+        cuts = np.frombuffer(ends, np.int32)[np.asarray(words.offsets)].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(cuts, cuts[1:])]
+
+    def _learn(self, words: list[str]) -> None:
+        if not PLAIN.fullmatch(" ".join(words)):
+            for word in words:
+                if not PLAIN.fullmatch(word):
+                    self.words[word] = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            words = [w for w in words if w not in self.words]
+        pieces = self.cut.findall(self.tokenizer.normalizer.normalize_str(" ".join(words)))
+        new = list(set(pieces).difference(self.pieces))
+        code = self.merger.encode(new, is_pretokenized=True, add_special_tokens=False)
+        ends = (2 * np.searchsorted(np.array(code.word_ids, dtype=np.int64), np.arange(len(new)), side="right")).tolist()
+        ids = _packed(code.ids)
+        self.pieces.update(zip(new, (ids[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        ids = [self.pieces[p] for p in pieces]
+        ends = [k for k, p in enumerate(pieces) if p == " "] + [len(pieces)]
+        self.words.update(zip(words, (b"".join(ids[a:b]) for a, b in zip([0, *ends], ends)), strict=True))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, dtype="<u2").tobytes()
+
+
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """One memory per Python worker, which serves all of its tasks."""
+    return WordTokens(path)
 
 
 class Mixture:
@@ -193,13 +234,13 @@ def routed_pieces(route: Route, position: int, n: int) -> list[tuple[int, int, i
 
 def _token_batches(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer)
+        words = word_tokens(tokenizer)
         part = TaskContext.get().partitionId()
         before: dict[str, int] = defaultdict(int)
         for batch in batches:
-            for k in range(0, batch.num_rows, 256):
-                rows = batch.slice(k, 256)
-                ids = [x + END.to_bytes(2, "little") for x in words.encode([t or b"" for t in rows.column(1).cast(pa.binary()).to_pylist()])]
+            for a, b in shingles.slices(batch.column(1), SLICE_BYTES):
+                rows = batch.slice(a, b - a)
+                ids = [x + END.to_bytes(2, "little") for x in words.encode(rows.column(1))]
                 sources, starts = rows.column(2).to_pylist(), []
                 for source, x in zip(sources, ids, strict=True):
                     starts.append(before[source])

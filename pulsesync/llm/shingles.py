@@ -38,12 +38,12 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of ``texts`` with about ``SLICE_BYTES`` of text each."""
+def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of ``texts`` with about ``most`` bytes of text each."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
     start, held = 0, 0
     for i, size in enumerate(sizes):
-        if i > start and held + size > SLICE_BYTES:
+        if i > start and held + size > most:
             yield start, i
             start, held = i, 0
         held += size

@@ -65,10 +65,24 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     text = "to be or not to be that is the question"
-    rows = [(1, text, 7, "x"), (1, text, 7, "x"), (None, text, 1, None), (3, text + " ", None, "y"), (4, None, 2, "z")]
+    rows = [(1, text, 7, "x"), (1, text, 7, "x"), (None, text, 1, None), (3, text + " ", None, "y"), (4, None, 2, "z"), (3, "not " + text, 1, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n long, component_id string")
     out = sorted(((r[0], r[1], r[2], r[3]) for r in near_duplicates.near_duplicates(docs).collect()), key=str)
-    assert out == [(1, 6, 1, True), (1, 6, 1, True), (3, 6, 1, False), (4, 0, 4, True), (None, 6, None, True)]
+    assert out == [(1, 6, 1, True), (1, 6, 1, True), (3, 6, 1, False), (3, 7, 1, False), (4, 0, 4, True), (None, 6, None, True)]
+
+
+def test_one_large_group_of_near_copies(spark):
+    """Invented copies of one text, some linked only through others, each row repeated."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(3000)}" for _ in range(120)]
+    rows = []
+    for i in range(260):
+        words = list(base)
+        for _ in range(rng.choice((0, 1, 2, 3, 4, 6, 9))):
+            words[rng.randrange(12) * 10] = f"v{rng.randrange(3)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows * 3, "doc_id long, text string")
+    assert found(near_duplicates.near_duplicates(docs, percent=85)) == brute_force(rows, 85)
 
 
 def test_empty_table(spark):
