@@ -184,11 +184,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labels = _labels(links)
 
     members = _open_members(shared, pivots, labels)
-    details = members.select("same").distinct().join(sketches, "same").join(sets, "same")
+    details = members.select("same").distinct().join(distinct.select("same", "n", "sketch", "bands"), "same").join(sets, "same")
     members = written(members.join(details, "same"), "near_duplicates/members")
     once = ~F.col("outside_b") | (F.col("a") < F.col("b"))
-    new = (F.col("label_a") != F.col("label_b")) & once & near & linked
-    more = _as("a", members.where("outside"), "band").join(_as("b", members, "band"), "band").where(new).select("a", "b").distinct()
+    # a pair that shares several bands is decided in the first
+    here = F.array_intersect("bands_a", "bands_b")[0] == F.col("band")
+    new = (F.col("label_a") != F.col("label_b")) & once & near & here & linked
+    more = _as("a", members.where("outside"), "band").join(_as("b", members, "band"), "band").where(new).select("a", "b")
     # the first components stand in for their links
     stars = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
     labels = _labels(written(more, "near_duplicates/more_links").unionByName(stars))

@@ -61,6 +61,8 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.cut = regex.compile(json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "| ")
+        special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(special) or "(?!)")  # tokens that no merge makes
         self.merger = Tokenizer(self.tokenizer.model)
         self.merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.words: dict[str, bytes] = {"": b""}
@@ -90,9 +92,10 @@ class WordTokens:
         return [data[a:b].to_pybytes() for a, b in zip(cuts, cuts[1:])]
 
     def _learn(self, words: list[str]) -> None:
-        if not PLAIN.fullmatch(" ".join(words)):
+        plain = lambda text: PLAIN.fullmatch(text) and not self.special.search(text)
+        if not plain(" ".join(words)):
             for word in words:
-                if not PLAIN.fullmatch(word):
+                if not plain(word):
                     self.words[word] = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
             words = [w for w in words if w not in self.words]
         pieces = self.cut.findall(self.tokenizer.normalizer.normalize_str(" ".join(words)))
