@@ -35,16 +35,17 @@ def with_previous_time(
     key: str = "user_id",
     time: str = "time",
     prev: str = "prev_time",
+    tie: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add ``prev``: the time of the previous row of the same ``key``.
 
     Rows with equal times are consecutive, so every row after the first at
-    a given time sees that same time as its predecessor.  The first row of
-    each key gets NULL.  Adds the ``bucket`` column used for partitioning.
+    a given time sees that same time as its predecessor; ``tie`` names the
+    columns that say which is first.  The first row of each key gets NULL.  Adds the ``bucket`` column used for partitioning.
     """
     bucketed = rows.withColumn(BUCKET, time_bucket(time, bucket_us))
     local = bucketed.withColumn(
-        "_prev_local", F.lag(time).over(Window.partitionBy(key, BUCKET).orderBy(time))
+        "_prev_local", F.lag(time).over(Window.partitionBy(key, BUCKET).orderBy(time, *tie))
     )
     edges = local.groupBy(key, BUCKET).agg(F.max(time).alias("_bucket_last"))
     edges = edges.withColumn(
@@ -57,19 +58,19 @@ def with_previous_time(
     )
 
 
-def with_gaps(rows: DataFrame, settings: SummarySettings, key: str = "user_id", time: str = "time") -> DataFrame:
+def with_gaps(rows: DataFrame, settings: SummarySettings, key: str = "user_id", time: str = "time", tie: tuple[str, ...] = ()) -> DataFrame:
     """Add ``prev_time`` and ``gap_us`` (microseconds since ``prev_time``)."""
-    out = with_previous_time(rows, settings.bucket_us, key=key, time=time)
+    out = with_previous_time(rows, settings.bucket_us, key=key, time=time, tie=tie)
     return out.withColumn("gap_us", micros_between("prev_time", time))
 
 
-def credited(rows: DataFrame, settings: SummarySettings, key: str = "user_id", time: str = "time") -> DataFrame:
+def credited(rows: DataFrame, settings: SummarySettings, key: str = "user_id", time: str = "time", tie: tuple[str, ...] = ()) -> DataFrame:
     """Add ``gap_us`` and ``credit_us``: each row's clamped gap.
 
     The first row of a user earns the cap (or nothing without
     ``credit_first``); a repeated time is a gap of 0 and earns the floor.
     """
-    out = with_gaps(rows, settings, key=key, time=time)
+    out = with_gaps(rows, settings, key=key, time=time, tie=tie)
     return out.withColumn(
         "credit_us",
         row_credit(F.col("gap_us"), settings.floor_us, settings.cap_us, settings.credit_first),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -85,6 +86,10 @@ WRITE_FAILED = "write_failed"
 Sender = Callable[[list[dict]], None]
 
 
+class WriteRefused(Exception):
+    """The target's own words for why it wrote nothing."""
+
+
 class DryRunSender:
     """A sender that accepts every call except those holding a record in
     ``failing``, which it rejects like a target answering with an error."""
@@ -108,7 +113,7 @@ def _delivery(send: Sender, batch_size: int, fields: list[str], whole: frozenset
             send(records)
             status, reason = SENT, None
         except Exception as error:
-            status, reason = WRITE_FAILED, f"{type(error).__name__}: {error}"
+            status, reason = WRITE_FAILED, str(error) if isinstance(error, WriteRefused) else f"{type(error).__name__}: {error}"
         n = len(call)
         return pd.DataFrame(
             {"record_id": call["record_id"].to_numpy(), "status": [status] * n, "call_size": [n] * n, "reason": [reason] * n}
@@ -172,3 +177,37 @@ def send_batches(
     spread = updates.repartition(parallel_calls, "record_id").sortWithinPartitions("record_id")
     whole = frozenset(name for name, kind in updates.dtypes if kind in ("tinyint", "smallint", "int", "bigint"))
     return spread.mapInPandas(_delivery(send, batch_size, fields, whole), STATUS_SCHEMA)
+
+
+class RefusingSender:
+    """A sender for trial runs: a call with a record marked ``refused`` writes
+    nothing and names the smallest of them."""
+
+    def __call__(self, records: list[dict]) -> None:
+        bad = min((r["id"] for r in records if r["fields"]["refused"]), default=None)
+        if bad is not None:
+            raise WriteRefused(f"refused: {bad}")
+
+
+def send_recovering(updates: DataFrame, send: Sender, keep: Callable[[DataFrame, str], DataFrame], batch_size: int = 10, parallel_calls: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Deliver ``updates`` so that a refused record costs no other its update.
+
+    Records of failed calls are sent again in calls of half the size, down to
+    single records.  What still fails then was refused for its own sake.  Returns
+    the final statuses (``record_id, status, reason``) and one row per record and
+    failed call (``record_id, call_size, reason``).  ``keep`` writes a frame once and
+    returns the written copy, so that nothing is sent twice.
+    """
+    pending, sent, failures, size = updates, [], [], batch_size
+    while True:
+        statuses = keep(send_batches(pending, send, size, parallel_calls), f"calls_of_{size}")
+        failed = statuses.where(F.col("status") == WRITE_FAILED)
+        sent.append(statuses.where(F.col("status") == SENT))
+        failures.append(failed.select("record_id", "call_size", "reason"))
+        if size == 1:
+            break
+        pending = updates.join(failed.select("record_id"), "record_id", "left_semi").select(*updates.columns)
+        size //= 2
+    final = [s.select("record_id", F.lit("written").alias("status"), F.lit(None).cast("string").alias("reason")) for s in sent]
+    final.append(failures[-1].select("record_id", F.lit("refused").alias("status"), "reason"))
+    return reduce(DataFrame.unionByName, final), reduce(DataFrame.unionByName, failures)

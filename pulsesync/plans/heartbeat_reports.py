@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from pulsesync.functions.credit import hours_or_zero, row_credit, to_hours
 from pulsesync.functions.keys import installation_key
-from pulsesync.functions.timefns import micros_between, ntz, sync_stamp, utc_day, week_start
+from pulsesync.functions.timefns import epoch_micros, micros_between, ntz, sync_stamp, utc_day, week_start
 from pulsesync.operators.activity import activity_summary, credit_totals, device_sets
 from pulsesync.operators.gaps import credited, distinct_time_gaps, with_gaps
+from pulsesync.operators.overlaps import overlaps
 from pulsesync.operators.ranges import activity_rows, cohort, in_range
 from pulsesync.operators.sessions import session_stats, sessions
 from pulsesync.settings import SummarySettings
@@ -498,3 +499,18 @@ def sync_stamps(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sync stamp text of every scheduled run clock."""
     runs = Tables(spark, source_dir).sync_runs
     return runs.select("run_id", "as_of", sync_stamp(F.col("as_of")).alias("stamp"))
+
+
+def concurrent_machines(spark: SparkSession, source_dir: str, settings: SummarySettings | None = None) -> DataFrame:
+    """Accounts active on several machines at once: for how long, out of how much
+    activity, and on how many machines at most.
+
+    A machine is active from the first to the last heartbeat of a run without a
+    gap above the cap."""
+    s = _settings(settings)
+    tables = Tables(spark, source_dir)
+    rows = activity_rows(tables.heartbeats, s, columns=["user_id", "time", "machine"]).where(F.col("machine").isNotNull())
+    on_machine = rows.select(F.struct("user_id", "machine").alias("device"), "time").distinct()
+    spans = sessions(on_machine, s, key="device").select("device.user_id", epoch_micros("session_start").alias("start"), epoch_micros("session_end").alias("end"))
+    found = only_accounts(overlaps(spans, "user_id", "start", "end", s.bucket_us), tables.accounts).where("overlap_us > 0")
+    return found.select(F.col("user_id").alias("id"), "overlap_us", "active_us", F.col("peak").alias("peak_machines"))

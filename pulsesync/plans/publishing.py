@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsesync.operators.activity import activity_summary
-from pulsesync.operators.publish import DryRunSender, Sender, apply_updates, send_batches
+from pulsesync.operators.publish import DryRunSender, RefusingSender, Sender, apply_updates, send_batches, send_recovering
 from pulsesync.plans.sync import SyncPlan, outcome_totals
 from pulsesync.runtime import ensure_checkpoint_dir, new_output_dir
 from pulsesync.settings import SummarySettings, SyncSettings
@@ -68,6 +68,38 @@ def send_update_batches(
     return publish(spark, statuses, "write_statuses", output_dir).select("record_id", "status", "call_size")
 
 
+def recover_failed_writes(
+    spark: SparkSession,
+    source_dir: str,
+    sender: Sender | None = None,
+    refused: DataFrame | None = None,
+    settings: SummarySettings | None = None,
+    sync: SyncSettings | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Send the planned updates until every record that the target accepts is
+    written; one row per record, with the reason if it was refused.
+
+    The reason of every failed call is written beside the statuses.  Without a
+    ``sender``, a trial run refuses the records in ``refused`` (``record_id``), by
+    default those of former members (status ``Alumni``).
+    """
+    sync = (sync or SyncSettings()).validate()
+    out = output_dir or new_output_dir(spark, "recovered_writes")
+    plan = _planned(spark, source_dir, settings, sync)
+    updates = publish(spark, plan.updates, "plan", f"{out}/plan")
+    sent = updates.drop("account_id", "matched_on")
+    if sender is None:
+        refused = plan.records.where(F.col("status") == "Alumni") if refused is None else refused
+        marked = refused.select("record_id").distinct().withColumn("refused", F.lit(True))
+        sent, sender = sent.join(marked, "record_id", "left").fillna(False, ["refused"]), RefusingSender()
+    keep = lambda frame, name: publish(spark, frame, name, f"{out}/{name}")
+    statuses, failures = send_recovering(sent, sender, keep, sync.batch_size, sync.parallel_calls)
+    keep(failures, "failed_calls")
+    final = statuses.join(updates.select("record_id", "account_id"), "record_id")
+    return keep(final.select("record_id", "account_id", "status", "reason"), "statuses")
+
+
 def sync_report(
     spark: SparkSession,
     source_dir: str,
