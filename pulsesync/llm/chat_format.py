@@ -38,6 +38,7 @@ LAYOUTS: dict[tuple[str, ...], tuple] = {
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
 TURNS = "array<struct<role:string,text:string>>"
+LONG = {"maxStringLen": str(2**31 - 1)}  # texts may exceed the parser's 20 million characters
 
 
 def fingerprint(paths: Column) -> Column:
@@ -50,7 +51,7 @@ def field_paths(record: Column) -> Column:
     names = F.json_object_keys(record)
 
     def inner(name: Column) -> Column:
-        items = F.filter(F.from_json(F.element_at(F.from_json(record, "map<string,string>"), name), "array<string>"), lambda x: x.isNotNull())
+        items = F.filter(F.from_json(F.element_at(F.from_json(record, "map<string,string>", LONG), name), "array<string>", LONG), lambda x: x.isNotNull())
         keys = F.transform(items, lambda item: F.json_object_keys(item))
         other = F.when(F.exists(keys, lambda k: k.isNull()), F.array(F.lit("[]"))).otherwise(F.array().cast("array<string>"))
         fields = F.array_distinct(F.flatten(F.filter(keys, lambda k: k.isNotNull())))
@@ -63,9 +64,9 @@ def field_paths(record: Column) -> Column:
 def _mapped(record: Column, layout: tuple) -> Column:
     if isinstance(layout[0], str):
         items, role, text = layout
-        parsed = F.from_json(record, f"`{items}` array<struct<`{role}`:string,`{text}`:string>>")[items]
+        parsed = F.from_json(record, f"`{items}` array<struct<`{role}`:string,`{text}`:string>>", LONG)[items]
         return F.transform(parsed, lambda m: F.struct(m[role].alias("role"), m[text].alias("text")))
-    parsed = F.from_json(record, ", ".join(f"`{path}` string" for _, path in layout))
+    parsed = F.from_json(record, ", ".join(f"`{path}` string" for _, path in layout), LONG)
     return F.array(*[F.struct(F.lit(role).alias("role"), parsed[path].alias("text")) for role, path in layout])
 
 

@@ -32,13 +32,14 @@ from pyspark.sql import functions as F
 from pulsesync.llm.tables import written
 from pulsesync.llm.url_filter import url_parts
 
+DEPTH = 100  # elements inside each other; deeper ones count as part of their parent
 LEAST_PAGES = 3  # different pages that share a template's text
 LEAST_WORDS = 3  # of a template's text inside a marked article: shorter ones, such as list items and cells, are equal by chance
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>"
     r"|<[/!?][^>]*>"
     r"|(?P<text>[^<]+|<)",
     re.S | re.I,
@@ -87,7 +88,8 @@ def parsed(html: str) -> Element:
     """The element tree of a page; unclosed and misplaced tags are tolerated."""
     root = Element("html", "html")
     stack = [root]
-    for token in TOKEN.finditer(html):
+    tags_end = html.rfind(">") + 1  # what follows is text, whatever it looks like
+    for token in TOKEN.finditer(html, 0, tags_end):
         tag = (token["tag"] or "").lower()
         if token["text"]:
             stack[-1].children.append(Element(text=unescape(token["text"])))
@@ -108,8 +110,13 @@ def parsed(html: str) -> Element:
                 if stack[k].tag in BLOCKS and stack[k].tag not in ("tr",):
                     break
             element = _opened(tag, token["attrs"], any(e.label.endswith("!") for e in stack))
-            stack[-1].children.append(element)
+            if len(stack) < DEPTH or element.skip and not stack[-1].skip:
+                stack[-1].children.append(element)
+            else:
+                element.children, element.skip = stack[-1].children, stack[-1].skip
+                element.children.append(Element(text=" " if tag in BLOCKS else ""))
             stack.append(element)
+    stack[-1].children.append(Element(text=unescape(html[tags_end:])))
     return root
 
 
@@ -230,7 +237,9 @@ def extracted_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
     keys = F.zip_with("places", "lines", lambda place, line: F.when(place.isNotNull(), F.xxhash64(place, line)))
     templates = _template_texts(blocks.withColumn("keys", keys))
     slots = F.filter("lines", lambda line, k: ~F.coalesce(F.array_contains("fixed", F.get("keys", k)), F.lit(False)))
-    text = F.array_join(F.when(F.col("fixed").isNull(), F.col("lines")).otherwise(slots), "\n")
+    # pages that share most of their blocks are near copies, not filled templates
+    copied = F.col("fixed").isNull() | (2 * F.size(slots) < F.size("lines"))
+    text = F.array_join(F.when(copied, F.col("lines")).otherwise(slots), "\n")
     texts = blocks.withColumn("keys", keys).join(templates, "layout", "left").select("id", "url", text.alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint")).withColumnRenamed("id", id_col)
 

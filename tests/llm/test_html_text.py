@@ -1,3 +1,5 @@
+import time
+
 from pulsesync.llm import html_text
 
 # made-up pages of one host
@@ -75,3 +77,23 @@ def test_template_texts_inside_the_article_go(spark):
     article = "<article><p>From our own reporters</p><h1>Title {n}</h1><p>Story {n}</p><p>Yes</p><div>Read more of this on Monday</div></article>"
     out = texts(spark, [(n, f"http://g.test/{n}", article.format(n=n), None) for n in range(12)])
     assert {n: t for n, (t, _) in out.items()} == {n: f"Title {n}\nStory {n}\nYes" for n in range(12)}
+
+
+def test_near_copies_keep_their_text(spark):
+    """Invented release notes that differ only in their heading."""
+    same = "<p>Restart the service after you install it.</p><p>All settings are kept as they were.</p>"
+    rows = [(k, f"https://a.example/{k}", f"<article><h1>Version 1.{k}</h1>{same}</article>") for k in range(4)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in html_text.extracted_texts(frame).collect()}
+    assert texts == {k: f"Version 1.{k}\nRestart the service after you install it.\nAll settings are kept as they were." for k in range(4)}
+
+
+def test_deep_and_broken_markup_neither_crashes_nor_stalls():
+    text = lambda html: [line for _, line in html_text.page_blocks(html)[1]]
+    assert text("<font>" * 3000 + "one<b> two</b> three") == ["one two three"]
+    assert text("<div>" * 3000 + "in" + "<nav>" * 3000 + "menu" + "</nav>" * 3000 + " side" + "</div>" * 3000 + "out") == ["in side", "out"]
+    start = time.perf_counter()
+    for piece in ('<a "', "<a ='", "<a ", "<", "<!", "<a =\"'>"):
+        text(piece * 15_000)
+    assert time.perf_counter() - start < 20
+    assert text('<p class="x"">kept</p><p>1 < 2') == ["kept", "1 < 2"]
