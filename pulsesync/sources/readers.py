@@ -10,6 +10,7 @@ time column instead of one serial cursor.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,8 +75,10 @@ def read_jdbc(
     upper_bound: str | None = None,
     num_partitions: int = 1,
     properties: dict[str, str] | None = None,
+    predicates: list[str] | None = None,
 ) -> DataFrame:
-    """Read a database table in ``num_partitions`` parallel range slices.
+    """Read a database table in ``num_partitions`` parallel range slices, or in
+    one per condition of ``predicates``, which then also filter the rows.
 
     With ``partition_column`` (a numeric, date or timestamp column) and its
     bounds, each task reads one slice; the bounds only shape the slices, no
@@ -95,10 +98,16 @@ def read_jdbc(
         )
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
-    df = reader.load()
+    df = reader.jdbc(url, table, predicates=predicates) if predicates else reader.load()
     return conform(df, schema)
 
 
+def time_slices(column: str, start: datetime, end: datetime, n: int) -> list[str]:
+    """``n`` conditions that cut ``start <= column <= end`` into equal spans."""
+    stamp = lambda k: f"{{ts '{start + (end - start) * k / n}'}}"
+    return [f"{column} >= {stamp(k)} AND {column} {'<=' if k == n - 1 else '<'} {stamp(k + 1)}" for k in range(n)]
+
+
 def conform(df: DataFrame, schema) -> DataFrame:
     """Select and cast ``df``'s columns to ``schema`` (case-insensitive names)."""
     by_lower = {c.lower(): c for c in df.columns}
@@ -120,6 +129,17 @@ class TableFrames:
     sync_records: DataFrame
 
 
+def database_tables(spark: SparkSession, url: str, start: datetime, end: datetime, slices: int = 8, properties: dict[str, str] | None = None) -> TableFrames:
+    """The tables of a database: only the heartbeats of the range are read, in
+    ``slices`` parallel spans of time."""
+    read = lambda name, schema, **how: read_jdbc(spark, url, name, schema, properties=properties, **how)
+    return TableFrames(
+        read("accounts", schemas.ACCOUNTS),
+        read("heartbeats", schemas.HEARTBEATS, predicates=time_slices('"time"', start, end, slices)),
+        read("sync_records", schemas.SYNC_RECORDS),
+    )
+
+
 class Tables:
     """The input tables of one source folder, read lazily with declared schemas."""
 

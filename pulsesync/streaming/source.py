@@ -4,15 +4,25 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsesync.sources import schemas
+from pulsesync.sources.readers import read_heartbeats
 
 
 def heartbeat_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000, fmt: str = "parquet") -> DataFrame:
     """Heartbeat files arriving under ``path`` (a folder or a glob), read
-    with the declared schema, oldest file first."""
+    with the declared schema, oldest file first.
+
+    Files that are there already must have every declared column with its type;
+    otherwise the stream does not start."""
+    try:
+        read_heartbeats(spark, path, fmt=fmt)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing has arrived yet
+            raise
     return (
         spark.readStream.format(fmt)
         .schema(schemas.HEARTBEATS)

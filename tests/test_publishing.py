@@ -3,6 +3,7 @@ promise where the exact rows are left open (which records share a failing
 call; which editor takes the larger credit at a repeated time)."""
 
 from collections import Counter
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
@@ -10,8 +11,10 @@ import pytest
 from oracle import data_dir
 from pulsesync.__main__ import main
 from pulsesync.operators.publish import DryRunSender
+from pulsesync.operators.ranges import in_range
 from pulsesync.plans import heartbeat_reports, publishing, sync
-from pulsesync.sources.readers import TableFrames, Tables
+from pulsesync.settings import SummarySettings
+from pulsesync.sources.readers import TableFrames, Tables, database_tables
 
 sender = DryRunSender()
 
@@ -49,6 +52,29 @@ def test_run_from_a_shell_reports_failed_writes(spark, monkeypatch, capsys):
     assert "RuntimeError: target rejected 1 record(s)" in capsys.readouterr().err
 
 
+def test_shell_run_uses_the_given_or_the_current_clock(spark, tmp_path):
+    source = data_dir("sf0.001")
+    stamps = lambda name: {r[0] for r in spark.read.parquet(f"{tmp_path}/{name}/plan").select("last_synced_from_db").distinct().collect()}
+    assert main([source, "--sender", f"{__name__}:sender", "--as-of", "2025-01-20T12:00+02:00", "--output-dir", f"{tmp_path}/then"]) == 0
+    assert stamps("then") == {"2025-01-20T10:00:00.000Z"}
+    before = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
+    assert main([source, "--sender", f"{__name__}:sender", "--output-dir", f"{tmp_path}/now"]) == 0
+    (now,) = stamps("now")
+    assert before[:19] <= now[:19] <= datetime.now(timezone.utc).isoformat()[:19]
+
+
+def test_database_reads_only_the_range_in_slices(spark):
+    tables = Tables(spark, data_dir("sf0.001"))
+    url = "jdbc:derby:memory:pulsesync_run;create=true"
+    for name in ("accounts", "heartbeats", "sync_records"):
+        getattr(tables, name).write.jdbc(url, name, mode="overwrite")
+    s = SummarySettings()
+    frames = database_tables(spark, url, s.start, s.end, 5)
+    assert frames.heartbeats.rdd.getNumPartitions() == 5
+    rows = lambda frame: sorted(map(tuple, frame.select("id", "user_id", "time").collect()), key=str)
+    assert rows(frames.heartbeats) == rows(in_range(tables.heartbeats, s))
+
+
 def test_hourly_run_over_frames(spark):
     tables = Tables(spark, data_dir("sf0.001"))
     run = publishing.run_hourly_sync(spark, TableFrames(tables.accounts, tables.heartbeats, tables.sync_records))

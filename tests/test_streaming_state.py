@@ -19,6 +19,7 @@ from pulsesync.operators.sessions import sessions
 from pulsesync.plans import heartbeat_reports
 from pulsesync.settings import SummarySettings
 from pulsesync.sources import schemas
+from pulsesync.streaming.source import heartbeat_stream
 from pulsesync.streaming.batchlog import BatchLog
 from pulsesync.streaming.counters import ingest_batch, ingested
 from pulsesync.streaming.credit_state import CreditState
@@ -196,3 +197,14 @@ def test_tracked_stream_writes_summary_each_batch(spark, tmp_path, frames):
     everything = parts[0].unionByName(parts[1]).unionByName(parts[2])
     want = activity_summary(accounts, everything, SummarySettings(as_of=as_of))
     assert sorted(map(repr, state.latest_summary.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_files_without_a_declared_column_stop_a_stream_before_it_writes(spark, sf0001, tmp_path):
+    beats = spark.read.parquet(f"{sf0001}/heartbeats.parquet")
+    beats.drop("user_id").write.parquet(f"{tmp_path}/landing")
+    with pytest.raises(ValueError, match="user_id"):
+        heartbeat_stream(spark, f"{tmp_path}/landing")
+    beats.withColumn("time", beats["time"].cast("string")).write.parquet(f"{tmp_path}/other")
+    with pytest.raises(ValueError, match="time"):
+        heartbeat_stream(spark, f"{tmp_path}/other")
+    assert heartbeat_stream(spark, f"{tmp_path}/nothing-yet/*.parquet").isStreaming
