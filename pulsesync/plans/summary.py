@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsesync.operators.activity import activity_summary
+from pulsesync.operators.activity import ACCOUNT_COLUMNS, activity_summary
 from pulsesync.functions.timefns import ntz
 from pulsesync.operators.ranges import cohort, in_range, positioned
 from pulsesync.settings import SummarySettings
@@ -105,14 +105,19 @@ def refresh_summary(
     heartbeats and merge it into ``stored`` by id.
 
     Only the touched users' heartbeats reach the gap window (semi-join
-    first).  Returns ``(merged, fresh)``: the whole merged summary and the
-    recomputed rows alone.
+    first).  Names, emails and sign-up times are those of ``accounts`` now;
+    accounts that ``stored`` lacks are added, and those that are gone left out.
+    Returns ``(merged, fresh)``: the whole merged summary and the recomputed
+    rows alone.
     """
-    ids = touched.select(F.col("user_id").alias("id"))
+    missing = accounts.select("id").join(stored.select("id"), "id", "left_anti")
+    ids = touched.select(F.col("user_id").alias("id")).unionByName(missing).distinct()
     picked = accounts.join(ids, "id", "left_semi")
-    rows = heartbeats.join(touched.select("user_id"), "user_id", "left_semi")
+    rows = heartbeats.join(ids.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     fresh = activity_summary(picked, rows, settings)
-    kept = stored.join(ids, "id", "left_anti").select(*fresh.columns)
+    current = accounts.select(*ACCOUNT_COLUMNS)
+    metrics = stored.select("id", *[c for c in fresh.columns if c not in ACCOUNT_COLUMNS])
+    kept = metrics.join(ids, "id", "left_anti").join(current, "id").select(*fresh.columns)
     return kept.unionByName(fresh), fresh
 
 

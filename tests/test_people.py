@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from oracle import data_dir
 from pulsesync.operators.similar import pairs_within_distance
 from pulsesync.plans import heartbeat_reports, hours_history, people, publishing, sync
-from pulsesync.plans.summary import summary_frame
+from pulsesync.plans.summary import refresh_summary, summary_frame
+from pulsesync.settings import SummarySettings
 from pulsesync.sources.readers import Tables
 
 
@@ -122,3 +123,14 @@ def test_pseudonyms_change_with_the_secret(spark):
     frame = spark.createDataFrame([("U1",), ("U2",)], "id string")
     one, two = ([r[0] for r in frame.select(people.pseudonym(F.col("id"), s)).collect()] for s in ("a", "b"))
     assert len({*one, *two}) == 4
+
+
+def test_refreshed_summary_follows_the_accounts(spark, sf0001):
+    """A stored summary with an old name, a deleted account and a missing one."""
+    tables = Tables(spark, sf0001)
+    now = summary_frame(spark, sf0001)
+    first, gone = (r["id"] for r in now.orderBy("id").limit(2).collect())
+    stored = now.where(F.col("id") != first).withColumn("name", F.lit("old"))
+    nobody = spark.createDataFrame([], "user_id string")
+    merged, _ = refresh_summary(tables.accounts.where(F.col("id") != gone), tables.heartbeats, stored, nobody, SummarySettings())
+    assert sorted(map(str, merged.collect())) == sorted(str(r) for r in now.collect() if r["id"] != gone)
