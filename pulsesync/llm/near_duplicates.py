@@ -7,14 +7,16 @@ links.  The job runs in these steps:
 1. Each text becomes a MinHash signature, cut into bands, and an odd sketch:
    the smallest hash of each of 1,024 bins flips one bit of a 1,024-bit parity
    map.  Two maps' XOR counts the samples that only one text has, which
-   estimates a high similarity closely from 128 bytes.
+   estimates a high similarity closely from 128 bytes.  A second map takes every
+   shingle: its XOR never counts more bits than the sets differ in shingles, so
+   it rules out pairs of short texts exactly.
 2. Texts with equal shingle sets collapse to one, so a group of exact copies
    costs one row from here on, however often its rows repeat.
 3. Texts that share a band are candidates.  Each is compared with a few pivots
    of its band: the most connected member and some that a hash picks.  This
    takes a few pairs per row and joins nearly all of a large group.
 4. In bands with members that are not in the main pivot's component, those
-   members are compared with the rest of the band.  The odd sketches rule out
+   members are compared with the rest of the band.  The parity maps rule out
    most pairs and full shingle sets decide, both inside the join, so that it
    gives new links only and no candidates.
 
@@ -72,12 +74,16 @@ def _signatures(sets: list[np.ndarray], bands: int) -> np.ndarray:
     return keys
 
 
+def parity_map(values: np.ndarray) -> np.ndarray:
+    """Bitmap in which every value flips one bit, as 64-bit words."""
+    bits = np.bincount((shingles.mix(values) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def odd_sketch(values: np.ndarray) -> np.ndarray:
-    """Parity bitmap over the smallest hash of every bin, as 64-bit words."""
+    """Parity map of the smallest hash of every bin."""
     bins = values >> np.uint64(54)
-    smallest = values[np.concatenate([[True], bins[1:] != bins[:-1]])]
-    bits = np.bincount((shingles.mix(smallest) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    return parity_map(values[np.concatenate([[True], bins[1:] != bins[:-1]])])
 
 
 def _identity(grams: np.ndarray) -> bytes | None:
@@ -102,8 +108,9 @@ def _sketch_batches(width: int, bands: int):
                         pa.array(map(_identity, sets), pa.binary()),
                         pa.array(keys, pa.list_(pa.int64())),
                         pa.array([odd_sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                        pa.array([parity_map(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     ],
-                    names=["id", "n", "same", "bands", "sketch"],
+                    names=["id", "n", "same", "bands", "sketch", "parity"],
                 )
 
     return run
@@ -121,6 +128,19 @@ def _set_batches(width: int):
     return run
 
 
+def _differing_bits(map_a: str, map_b: str) -> Column:
+    return sum((F.bit_count(F.col(map_a)[i].bitwiseXOR(F.col(map_b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+
+
+def within_reach(map_a: str, map_b: str, n_a: str, n_b: str, percent: int) -> Column:
+    """False only for sets that surely differ too much for ``percent``.
+
+    At the threshold, two sets differ in (100 - percent) / (100 + percent) of
+    their added sizes, and their parity maps in no more bits than that.
+    """
+    return (100 + percent) * _differing_bits(map_a, map_b) <= (100 - percent) * (F.col(n_a) + F.col(n_b))
+
+
 def may_reach(sketch_a: str, sketch_b: str, n_a: str, n_b: str, percent: int) -> Column:
     """Whether two odd sketches leave a similarity of ``percent`` possible.
 
@@ -134,9 +154,8 @@ def may_reach(sketch_a: str, sketch_b: str, n_a: str, n_b: str, percent: int) ->
     differing = used * apart * (1 + shared_bin)
     spread = 2 * F.sqrt(used * apart * shared_bin) + F.sqrt(differing * differing / SKETCH_BITS)
     limit = SKETCH_BITS / 2 * (1 - F.exp(-2 * differing / SKETCH_BITS)) + 5 * spread + 2
-    ones = sum((F.bit_count(F.col(sketch_a)[i].bitwiseXOR(F.col(sketch_b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
     sizes = 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
-    return sizes & (ones <= limit)
+    return sizes & (_differing_bits(sketch_a, sketch_b) <= limit)
 
 
 def _linked(grams_a: str, grams_b: str, percent: int) -> Column:
@@ -157,12 +176,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = dict(texts.dtypes)["id"]
     sketched = written(
-        texts.mapInArrow(_sketch_batches(width, band_count(percent)), f"id {kind}, n bigint, same binary, bands array<bigint>, sketch array<bigint>"),
+        texts.mapInArrow(_sketch_batches(width, band_count(percent)), f"id {kind}, n bigint, same binary, bands array<bigint>, sketch array<bigint>, parity array<bigint>"),
         "near_duplicates/sketches",
     )
     # the first id of each set brings its text along later
     firsts = sketched.where("id is not null and n > 0").groupBy("same").agg(F.min("id").alias("id"))
-    distinct = written(sketched.join(firsts, ["id", "same"], "left_semi").dropDuplicates(["same"]).select("same", "id", "n", "bands", "sketch"), "near_duplicates/distinct")
+    distinct = written(sketched.join(firsts, ["id", "same"], "left_semi").dropDuplicates(["same"]).select("same", "id", "n", "bands", "sketch", "parity"), "near_duplicates/distinct")
 
     rows = distinct.select("same", F.explode("bands").alias("band"))
     sizes = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -175,8 +194,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = sources.select("text").mapInArrow(_set_batches(width), "same binary, grams array<bigint>")
     sets = written(sets.dropDuplicates(["same"]), "near_duplicates/sets")
 
-    sketches = distinct.select("same", "n", "sketch")
-    near = may_reach("sketch_a", "sketch_b", "n_a", "n_b", percent)
+    sketches = distinct.select("same", "n", "sketch", "parity")
+    near = within_reach("parity_a", "parity_b", "n_a", "n_b", percent) & may_reach("sketch_a", "sketch_b", "n_a", "n_b", percent)
     linked = _linked("grams_a", "grams_b", percent)
     spokes = shared.join(pivots, "band").select(F.col("same").alias("a"), F.explode("pivots").alias("b")).where("a != b")
     spokes = spokes.distinct().join(_as("a", sketches), "a").join(_as("b", sketches), "b").where(near).select("a", "b")
@@ -184,7 +203,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labels = _labels(links)
 
     members = _open_members(shared, pivots, labels)
-    details = members.select("same").distinct().join(distinct.select("same", "n", "sketch", "bands"), "same").join(sets, "same")
+    details = members.select("same").distinct().join(distinct.select("same", "n", "sketch", "parity", "bands"), "same").join(sets, "same")
     members = written(members.join(details, "same"), "near_duplicates/members")
     once = ~F.col("outside_b") | (F.col("a") < F.col("b"))
     # a pair that shares several bands is decided in the first

@@ -99,6 +99,23 @@ def test_odd_sketch_counts_differing_samples():
     assert not np.any(near_duplicates.odd_sketch(values) ^ near_duplicates.odd_sketch(values.copy()))
 
 
+def test_parity_maps_rule_out_no_link(spark):
+    """Pairs of number sets of many sizes and similarities, some right at the threshold."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for size in (1, 5, 40, 200, 3000):
+        values = np.unique(rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64) * np.uint64(2))
+        for apart in range(0, size, max(1, size // 40)):
+            a, b = values[: size - apart // 2], values[apart - apart // 2 : size]
+            both = len(np.intersect1d(a, b))
+            linked = 100 * both >= 80 * (len(a) + len(b) - both)
+            rows.append((near_duplicates.parity_map(a).tolist(), near_duplicates.parity_map(b).tolist(), len(a), len(b), linked))
+    frame = spark.createDataFrame(rows, "a array<bigint>, b array<bigint>, n_a long, n_b long, linked boolean")
+    possible = frame.select("linked", "n_a", near_duplicates.within_reach("a", "b", "n_a", "n_b", 80).alias("possible")).collect()
+    assert all(r["possible"] for r in possible if r["linked"])
+    assert sum(not r["possible"] for r in possible if r["n_a"] <= 200) > 40
+
+
 def test_shingle_sizes_match_the_text_rule():
     texts = ["a b c d e f", "A B c D e f", "", "a b", "a  b\x0b", "a b c d e a b c d e", "é ü x"]
     sets = shingles.shingle_sets([t.encode() for t in texts], 5)
