@@ -7,8 +7,8 @@ its piece count.  Ties follow the tokenizer's rule: of equal scores, the piece
 that starts first wins.  A character that no piece covers scores ten below the
 worst piece, and neighbours of that kind count as one unknown token.
 
-Words are separated by white space and begin with the mark ``\\u2581``; equal
-words are counted once per task.
+Words are separated by white space and begin with the mark ``\\u2581``, which also
+starts a new word where a text holds it; equal words are counted once per task.
 
 Defined cases: null and blank texts have no tokens.
 """
@@ -60,7 +60,7 @@ class PieceCounter:
         if count is None:
             if len(self.known) >= MEMO_WORDS:
                 self.known.clear()
-            count = self.known[word] = self._best(MARK + word)
+            count = self.known[word] = sum(self._best(MARK + part) for part in word.removeprefix(MARK).split(MARK))
         return count
 
     def _best(self, text: str) -> int:

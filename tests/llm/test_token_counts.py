@@ -18,7 +18,7 @@ def made_up_texts():
     rng = random.Random(6)
     alphabet = "aaabcdeethinostr éß漢͸͹\n\x1c.,#"
     texts = ["".join(rng.choice(alphabet) for _ in range(rng.choice([1, 5, 60, 400]))) for _ in range(300)]
-    return [*texts, "", " \n", "the cat sat on the mat", "a" * 5000, "͸͹͸a͸"]
+    return [*texts, "", " \n", "the cat sat on the mat", "a" * 5000, "͸͹͸a͸", "a▁▁b ▁c", "▁", "▁▁ x▁", "the▁cat ▁▁▁sat"]
 
 
 def test_counts_equal_the_tokenizer(spark):
