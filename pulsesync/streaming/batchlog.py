@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from pulsesync.sources.files import names_in
 
 MARKERS = "_commits"
 TAGS = [StructField("batch", LongType()), StructField("attempt", StringType())]
@@ -51,7 +52,8 @@ class BatchLog:
         return found
 
     def committed(self, batch_id: int) -> bool:
-        return self.markers().where(F.col("batch") == F.lit(batch_id)).limit(1).count() > 0
+        """Batches commit in order, so a later one stands for all before it."""
+        return not self.markers().where(F.col("batch") >= F.lit(batch_id)).isEmpty()
 
     def begin(self, batch_id: int) -> str | None:
         """A new attempt token, or None when the batch is already committed."""
@@ -67,6 +69,8 @@ class BatchLog:
         attempt: str,
         partition_by: list[str] | None = None,
     ) -> None:
+        if partition_by:  # a few files a folder, and several tasks for a large one
+            df = df.hint("rebalance", *partition_by)
         tagged = df.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
         tagged.write.mode("append").partitionBy(*(partition_by or []), "batch", "attempt").parquet(self.path(name))
 
@@ -81,3 +85,12 @@ class BatchLog:
             return self.spark.createDataFrame([], StructType(list(schema.fields) + (TAGS if keep_tags else [])))
         rows = found.join(self.markers(), ["batch", "attempt"], "left_semi")
         return rows if keep_tags else rows.drop("batch", "attempt")
+
+
+def newest_log(spark: SparkSession, parent: str) -> BatchLog | None:
+    """The log in the last folder of ``parent`` that holds a committed batch."""
+    for name in reversed(names_in(spark, parent)):
+        log = BatchLog(spark, f"{parent}/{name}")
+        if any(part.startswith("part-") for part in names_in(spark, log.path(MARKERS))):
+            return log
+    return None

@@ -5,11 +5,17 @@ State (all written exactly once per micro-batch under one folder):
 
 * ``points`` -- ``(user_id, time, rows, day)`` for all in-range rows,
   partitioned by day;
-* ``day_credit`` -- versions of ``(user_id, day, credit_us, rows)``; a
-  batch writes a version only for the days whose value it changed;
+* ``day_credit`` -- versions of ``(user_id, day, credit_us, rows)``, also by
+  day; a batch writes a version only for the days whose value it changed;
 * ``devices`` -- per batch, ``(user_id, machine, installation)`` with the
   first and last time seen; these merge by min/max.
 
+Every ``fold_every`` batches the state is folded: a new generation of the three
+tables holds one row per key, later batches add to it, and readers use the newest
+complete one.  Neither a batch's reads nor the number of files grow with the number
+of batches.  A run removes the generations that it made itself, but for the last
+two; what earlier runs left is the operator's to delete.
+
 A new row changes its own credit and, by shortening its successor's gap,
 possibly the successor's.  Both changes matter only within the cap
 (less than a day), so a batch recomputes the days it touches and the days
@@ -37,8 +43,9 @@ from pulsesync.operators.activity import summarize
 from pulsesync.operators.gaps import with_previous_time
 from pulsesync.operators.ranges import in_range
 from pulsesync.settings import SummarySettings
+from pulsesync.sources.files import OwnFolders
 from pulsesync.sources.tables import publish
-from pulsesync.streaming.batchlog import BatchLog
+from pulsesync.streaming.batchlog import BatchLog, newest_log
 from pulsesync.streaming.source import heartbeat_stream, run_batches
 
 POINTS = StructType(
@@ -68,6 +75,7 @@ DEVICES = StructType(
 )
 
 DAY_US = 86_400_000_000
+FOLD_EVERY = 50  # batches
 
 
 def _check(settings: SummarySettings) -> SummarySettings:
@@ -99,25 +107,40 @@ def latest_versions(versions: DataFrame, keys: list[str], values: list[str]) ->
 class CreditState:
     """The state folder of the incremental credit jobs."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, settings: SummarySettings | None = None):
+    def __init__(self, spark: SparkSession, state_dir: str, settings: SummarySettings | None = None, fold_every: int = FOLD_EVERY):
         self.spark = spark
         self.settings = _check(settings or SummarySettings())
-        self.log = BatchLog(spark, state_dir)
+        self.generations = f"{state_dir.rstrip('/')}/generations"
+        self.fold_every = fold_every
+        self.own = OwnFolders(spark)
+
+    @property
+    def log(self) -> BatchLog:
+        """The newest generation; a new one as long as no batch is committed."""
+        found = newest_log(self.spark, self.generations)
+        return found or BatchLog(self.spark, self.own.made[-1] if self.own.made else self.own.new(self.generations, 0))
 
     # ---- reads of committed state
     def points(self) -> DataFrame:
         return self.log.read("points", POINTS)
 
-    def day_credit(self) -> DataFrame:
+    def day_credit(self, days: list | None = None) -> DataFrame:
+        """Current credit per user and day, of all days or of those listed."""
         versions = self.log.read("day_credit", DAY_CREDIT, keep_tags=True)
+        if days is not None:
+            versions = versions.where(F.col("day").isin(days))
         return latest_versions(versions, ["user_id", "day"], ["credit_us", "rows"])
 
     def devices(self) -> DataFrame:
-        return self.log.read("devices", DEVICES)
+        """One row per user, machine and installation."""
+        return self.log.read("devices", DEVICES).groupBy("user_id", "machine", "installation").agg(
+            F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+        )
 
     # ---- one micro-batch
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = self.log.begin(batch_id)
+        log = self.log
+        attempt = log.begin(batch_id)
         if attempt is None:
             return
         s = self.settings
@@ -130,21 +153,35 @@ class CreditState:
             devices = rows.withColumn("installation", installation_key()).groupBy(
                 "user_id", "machine", "installation"
             ).agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
-            self.log.write("points", new, batch_id, attempt, partition_by=["day"])
-            self.log.write("day_credit", changed, batch_id, attempt)
-            self.log.write("devices", devices, batch_id, attempt)
-            self.log.commit(batch_id, attempt)
+            log.write("points", new, batch_id, attempt, partition_by=["day"])
+            log.write("day_credit", changed, batch_id, attempt, partition_by=["day"])
+            log.write("devices", devices, batch_id, attempt)
+            log.commit(batch_id, attempt)
         finally:
             new.unpersist()
             rows.unpersist()
+        if log.markers().count() > self.fold_every:
+            self.fold(batch_id)
+
+    def fold(self, batch_id: int) -> None:
+        """Write the state up to ``batch_id`` as a new generation."""
+        points = self.points().groupBy("user_id", "time", "day").agg(F.sum("rows").alias("rows"))
+        credit, devices = self.day_credit(), self.devices()
+        folded = BatchLog(self.spark, self.own.new(self.generations, batch_id + 1))
+        attempt = folded.begin(batch_id)
+        folded.write("points", points, batch_id, attempt, partition_by=["day"])
+        folded.write("day_credit", credit, batch_id, attempt, partition_by=["day"])
+        folded.write("devices", devices, batch_id, attempt)
+        folded.commit(batch_id, attempt)
+        self.own.trim()
 
     def _changed_days(self, new: DataFrame) -> DataFrame:
         s = self.settings
         days = new.select("user_id", "day")
         touched = days.unionByName(days.select("user_id", F.date_add("day", 1).alias("day"))).distinct()
         context = touched.unionByName(touched.select("user_id", F.date_sub("day", 1).alias("day"))).distinct()
-        # the days a batch spans are few: list them so the scan of stored
-        # points reads only those day folders
+        # the days a batch spans are few: list them so the scans of stored
+        # state read only those day folders
         days_hit = [r["day"] for r in context.select("day").distinct().collect()]
         stored = self.points().where(F.col("day").isin(days_hit)).join(context, ["user_id", "day"], "left_semi")
         merged = stored.unionByName(new).groupBy("user_id", "time").agg(F.sum("rows").alias("rows"))
@@ -152,7 +189,7 @@ class CreditState:
         totals = scored.join(touched, ["user_id", "day"], "left_semi").groupBy("user_id", "day").agg(
             F.sum("credit_us").alias("credit_us"), F.sum("rows").cast("long").alias("rows")
         )
-        current = self.day_credit().join(touched, ["user_id", "day"], "left_semi")
+        current = self.day_credit(days_hit).join(touched, ["user_id", "day"], "left_semi")
         cmp = totals.join(
             current.select("user_id", "day", F.col("credit_us").alias("_c"), F.col("rows").alias("_r")),
             ["user_id", "day"],
@@ -201,11 +238,8 @@ class CreditState:
         return sets.join(credit, "user_id", "inner")
 
     def _device_sets(self, cutoff) -> DataFrame:
-        dev = self.devices().groupBy("user_id", "machine", "installation").agg(
-            F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
-        )
         recent = F.col("last_time") >= ntz(cutoff)
-        agg = dev.groupBy("user_id").agg(
+        agg = self.devices().groupBy("user_id").agg(
             F.min("first_time").alias("first_heartbeat"),
             F.max("last_time").alias("last_heartbeat"),
             F.bool_or(recent).alias("any_recent"),
@@ -247,6 +281,7 @@ def track_credit(
     settings: SummarySettings | None = None,
     max_files_per_trigger: int = 1000,
     summary_as_of=None,
+    fold_every: int = FOLD_EVERY,
 ) -> CreditState:
     """Drain arrived files into the credit state under ``state_dir``.
 
@@ -254,13 +289,16 @@ def track_credit(
     summary at that clock as a new table (``state.latest_summary`` names the
     last one), so readers always find a summary no older than one batch.
     """
-    state = CreditState(spark, state_dir, settings)
+    state = CreditState(spark, state_dir, settings, fold_every)
     state.latest_summary = None
+    summaries = OwnFolders(spark)
 
     def process(df: DataFrame, batch_id: int) -> None:
         state.apply(df, batch_id)
         if summary_as_of is not None:
-            state.latest_summary = state.write_summary(accounts, as_of=summary_as_of)
+            folder = summaries.new(f"{state_dir}/summaries", batch_id)
+            state.latest_summary = state.write_summary(accounts, summary_as_of, folder)
+            summaries.trim()
 
     stream = heartbeat_stream(spark, source, max_files_per_trigger)
     run_batches(stream, process, f"{state_dir}/_checkpoint", "credit")

@@ -9,6 +9,7 @@ from pulsesync.runtime import new_output_dir
 from pulsesync.sources.readers import Tables
 from pulsesync.streaming import counters, credit_state
 from pulsesync.streaming import sessions as stream_sessions
+from pulsesync.streaming.target import track_target
 
 
 def _arriving(source_dir: str) -> str:
@@ -56,3 +57,9 @@ def summary(spark: SparkSession, source_dir: str) -> DataFrame:
     accounts = Tables(spark, source_dir).accounts
     state = credit_state.track_credit(spark, _arriving(source_dir), new_output_dir(spark, "summary"), accounts)
     return state.write_summary(accounts)
+
+
+def target(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = Tables(spark, source_dir)
+    state = new_output_dir(spark, "target")
+    return track_target(spark, _arriving(source_dir), state, tables.accounts, tables.sync_records).snapshot()

@@ -14,16 +14,21 @@ from hypothesis import settings as hsettings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from oracle import assert_same, reference_sql
 from pulsesync.operators.activity import activity_summary
+from pulsesync.operators.publish import DryRunSender, apply_updates
 from pulsesync.operators.sessions import sessions
 from pulsesync.plans import heartbeat_reports
-from pulsesync.settings import SummarySettings
+from pulsesync.plans.sync import SyncPlan
+from pulsesync.settings import SummarySettings, SyncSettings
 from pulsesync.sources import schemas
+from pulsesync.sources.readers import Tables
 from pulsesync.streaming.source import heartbeat_stream
 from pulsesync.streaming.batchlog import BatchLog
 from pulsesync.streaming.counters import ingest_batch, ingested
 from pulsesync.streaming.credit_state import CreditState
 from pulsesync.streaming.sessions import FRAGMENTS, merge_fragments
+from pulsesync.streaming.target import TargetState, track_target
 
 T0 = datetime(2025, 1, 1, 9, 59, 0)  # one minute before the default window cutoff
 
@@ -208,3 +213,47 @@ def test_files_without_a_declared_column_stop_a_stream_before_it_writes(spark, s
     with pytest.raises(ValueError, match="time"):
         heartbeat_stream(spark, f"{tmp_path}/other")
     assert heartbeat_stream(spark, f"{tmp_path}/nothing-yet/*.parquet").isStreaming
+
+
+def test_folded_state_stays_small_across_restarts(spark, tmp_path):
+    rows = _made_up_rows()
+    accounts = spark.createDataFrame([("UAAAAAAAAAAAAA", datetime(2024, 1, 1), "A", None, None, None)], schemas.ACCOUNTS)
+    for i, row in enumerate(rows):
+        if i % 7 == 0:  # a restart
+            state = CreditState(spark, str(tmp_path / "credit"), fold_every=2)
+        state.apply(spark.createDataFrame([row], schemas.HEARTBEATS), i)
+        state.apply(spark.createDataFrame([row], schemas.HEARTBEATS), i)  # run again: counts once
+    assert state.log.markers().count() <= 2
+    # two generations of this run, one or two of the run before
+    assert len(list((tmp_path / "credit" / "generations").iterdir())) <= 4
+    want = activity_summary(accounts, spark.createDataFrame(rows, schemas.HEARTBEATS), SummarySettings())
+    assert state.summary(accounts).collect() == want.collect()
+
+
+def test_target_follows_arriving_heartbeats(spark, tmp_path):
+    # made-up people: a and b share an email, so the record moves from a to b; c's record is refused once
+    a, b, c = "UAAAAAAAAAAAAA", "UBBBBBBBBBBBBB", "UCCCCCCCCCCCCC"
+    accounts = spark.createDataFrame([(i, datetime(2024, 1, 1), i, e, None, None) for i, e in ((a, "x@x.test"), (b, "x@x.test"), (c, None))], schemas.ACCOUNTS)
+    empty = [None] * (len(schemas.SYNC_RECORDS.fields) - 4)
+    keys = [("rec1", a, None), ("rec2", b, None), ("rec3", c, None)]
+    records = spark.createDataFrame([(r, datetime(2024, 1, 1), i, e, *empty) for r, i, e in keys], schemas.SYNC_RECORDS)
+    steps = [[hb(1, a, T0), hb(2, c, T0)], [hb(3, b, T0 + timedelta(hours=1))], [hb(4, a, T0 - timedelta(hours=2))]]
+    credit, seen = CreditState(spark, str(tmp_path / "credit")), []
+    for i, rows in enumerate(steps):
+        sender = DryRunSender(["rec3"] if i == 0 else [])
+        target = TargetState(spark, str(tmp_path / "target"), records, SyncSettings(batch_size=1), sender)
+        credit.apply(spark.createDataFrame(rows, schemas.HEARTBEATS), i)
+        statuses = target.refresh(credit.summary(accounts), credit.settings.as_of, i)
+        seen.append({r["record_id"]: r["status"] for r in statuses.collect()})
+    assert seen == [{"rec1": "sent", "rec3": "write_failed"}, {"rec1": "sent", "rec2": "sent", "rec3": "sent"}, {}]
+    everything = spark.createDataFrame([r for rows in steps for r in rows], schemas.HEARTBEATS)
+    plan = SyncPlan(activity_summary(accounts, everything, SummarySettings()), records, SummarySettings().as_of)
+    assert sorted(map(repr, target.snapshot().collect())) == sorted(map(repr, apply_updates(records, plan.updates).collect()))
+
+
+def test_target_stream_in_several_batches(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    tables.heartbeats.repartition(3).write.parquet(f"{tmp_path}/landing")
+    drain = lambda: track_target(spark, f"{tmp_path}/landing", f"{tmp_path}/state", tables.accounts, tables.sync_records, max_files_per_trigger=1, fold_every=1)
+    drain()
+    assert_same(drain().snapshot(), reference_sql("apply_target_updates"), sf0001)
