@@ -83,3 +83,13 @@ def with_asof_index(
     )
     kept = joined.withColumn("_k_out", k).where(F.col("_k_out").isNotNull())
     return kept.drop("_x", "_xc", "_hour", "_last_us", "_last_k", "k_at", "inside").withColumnRenamed("_k_out", out)
+
+
+def with_next_index(df: DataFrame, x_us: Column, points: DataFrame, out: str = "k") -> DataFrame:
+    """Add ``out``: the index, from 0, of the first schedule point ``>= x_us``; one
+    more than the last index if there is none.  ``points`` is not empty."""
+    first_us = points.agg(F.min("point_us")).first()[0]
+    # the last point before x comes just before the one wanted
+    staged = with_asof_index(df.withColumn("_value", x_us), F.greatest(F.col("_value") - 1, F.lit(first_us)), points, out="_before")
+    k = F.when(F.col("_value") <= first_us, F.lit(0).cast("bigint")).otherwise(F.col("_before") + 1)
+    return staged.withColumn(out, k).drop("_value", "_before")

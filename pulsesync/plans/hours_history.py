@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pulsesync.functions.credit import to_hours
 from pulsesync.functions.timefns import epoch_micros
-from pulsesync.operators.asof import with_asof_index
+from pulsesync.operators.asof import with_next_index
 from pulsesync.operators.ranges import activity_rows, positioned
 from pulsesync.settings import SummarySettings
 from pulsesync.sources.readers import Tables
@@ -74,15 +74,14 @@ def published_hours_history(spark: SparkSession, source_dir: str, settings: Summ
     tables = Tables(spark, source_dir)
     clocks = positioned(tables.sync_runs.select("as_of").distinct(), order=("as_of",))
     clocks = publish(spark, clocks.select("as_of", epoch_micros("as_of").alias("point_us"), (F.col("position") - 1).alias("k")), "run_clocks")
-    first_us, last_k = clocks.agg(F.min("point_us"), F.max("k")).first()
+    last_k = clocks.agg(F.max("k")).first()[0]
     if last_k is None:
         return spark.createDataFrame([], HISTORY)
 
     # the first clock at or after a row's arrival
     rows = activity_rows(tables.heartbeats, settings, columns=["user_id", "time", "created_at"])
     rows = rows.select("user_id", epoch_micros("time").alias("at"), epoch_micros("created_at").alias("arrived"))
-    rows = with_asof_index(rows, F.greatest(F.col("arrived") - 1, F.lit(first_us)), clocks, out="before")
-    rows = rows.withColumn("k", F.when(F.col("arrived") <= first_us, F.lit(0).cast("bigint")).otherwise(F.col("before") + 1)).where(F.col("k") <= last_k)
+    rows = with_next_index(rows, F.col("arrived"), clocks).where(F.col("k") <= last_k)
     rows = publish(spark, rows.groupBy("user_id", "at", "k").agg(F.count("*").alias("copies")), "arrivals")
 
     cap, width = settings.cap_us, settings.bucket_us

@@ -30,16 +30,17 @@ from pulsesync.operators.ranges import activity_rows, positioned
 from pulsesync.runtime import ensure_checkpoint_dir
 from pulsesync.settings import MICROS_PER_SECOND, SummarySettings
 from pulsesync.sources.readers import Tables
+from pulsesync.sources.tables import publish
 
 DAY_US = 86_400 * MICROS_PER_SECOND
 SETTING_COLUMNS = ["range_start", "range_end", "window_days", "gap_floor_seconds", "gap_cap_seconds"]
 
 
 def run_clocks(runs: DataFrame) -> DataFrame:
-    """One row per distinct ``as_of`` with the settings of its first run
-    (retries share the clock and its settings)."""
-    first = runs.groupBy("as_of").agg(F.min("run_id").alias("run_id"))
-    return runs.join(first, ["as_of", "run_id"]).select("as_of", *SETTING_COLUMNS)
+    """One row per distinct ``as_of`` with the settings of its last run
+    (retries share the clock)."""
+    last = runs.groupBy("as_of").agg(F.max("run_id").alias("run_id"))
+    return runs.join(last, ["as_of", "run_id"]).select("as_of", *SETTING_COLUMNS)
 
 
 def _indexed(clocks: DataFrame) -> DataFrame:
@@ -145,6 +146,20 @@ def summary_per_run(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def summary_per_run_all_accounts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The recent-window values of every account at every run clock, zeros for
+    idle accounts, written as one history table."""
+    tables = Tables(spark, source_dir)
+    clocks = publish(spark, _indexed(run_clocks(tables.sync_runs)).select("as_of", "k"), "run_clocks")
+    # the result has accounts x clocks rows, so every account lists all clocks
+    n = clocks.count()
+    every = F.explode(F.sequence(F.lit(0), F.lit(n - 1))) if n else F.explode(F.array().cast("array<int>"))
+    grid = tables.accounts.select("id", every.alias("k")).join(clocks, "k").select("as_of", "id")
+    values = ["thirty_day_hours_logged", "thirty_day_active_machine_count", "thirty_day_active_installation_count"]
+    history = grid.join(summary_per_run(spark, source_dir), ["as_of", "id"], "left").fillna(0, values)
+    return publish(spark, history, "run_history", output_dir)
+
+
 def window_expiry_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts whose published 30-day hours differ between a run clock and
     the one before it (``as_of, id, before, after``), zero counting as a

@@ -40,6 +40,10 @@ def test_summary_per_run_matches_full_summaries(spark, scale):
     }
     assert len(have) == len(got)
     assert have == want
+    # idle accounts included, every account has a row at every clock
+    full = run_history.summary_per_run_all_accounts(spark, source).collect()
+    assert len(full) == len(expected)
+    assert {(r[0], r[1]): tuple(r)[2:] for r in full} == {k: want.get(k, (0.0, 0, 0)) for k in expected}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001"])
