@@ -40,6 +40,14 @@ def test_similar_texts_equal_a_comparison_of_all_pairs(spark):
     assert got == {p for p in pairs if p[2] <= 2}
 
 
+def test_index_of_similar_texts_is_not_broadcast(spark):
+    # few texts, but each has hundreds of remainders
+    rows = spark.range(100).selectExpr("id", "concat('text ', id) AS text")
+    plan = pairs_within_distance(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key#" in plan
+    assert "HashJoin [key#" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_suggested_links(spark, scale):
     source = data_dir(scale)
