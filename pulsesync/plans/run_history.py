@@ -12,7 +12,8 @@ Each row is therefore tagged with that last run's index ``k`` (an as-of
 lookup against the schedule), rows are reduced to per ``(user, k)`` sums,
 and a suffix sum over ``k`` per user gives the value at every run.  A
 machine or installation is recent at a run when its latest row is, so the
-same suffix sum counts them.  The heartbeats are scanned and shuffled once
+same suffix sum counts them.  Values stay the same over whole spans of runs,
+so spans are kept, joined and compared instead of one row per run.  The heartbeats are scanned and shuffled once
 per distinct setting of range, floor and cap (normally one).
 """
 
@@ -33,6 +34,10 @@ from pulsesync.sources.readers import Tables
 from pulsesync.sources.tables import publish
 
 DAY_US = 86_400 * MICROS_PER_SECOND
+VALUES = ["thirty_day_hours_logged", "thirty_day_active_machine_count", "thirty_day_active_installation_count"]
+ROWS_PER_TASK = 5_000_000  # of the history table
+# clocks in order take next to no space when stored as differences
+EVEN_STEPS = {"parquet.writer.version": "v2", "parquet.enable.dictionary#as_of": "false"}
 SETTING_COLUMNS = ["range_start", "range_end", "window_days", "gap_floor_seconds", "gap_cap_seconds"]
 
 
@@ -50,18 +55,17 @@ def _indexed(clocks: DataFrame) -> DataFrame:
     return ranked.select("as_of", epoch_micros("as_of").alias("point_us"), (F.col("position") - 1).alias("k"))
 
 
-def recent_metrics_per_clock(heartbeats: DataFrame, clocks: DataFrame, settings: SummarySettings) -> DataFrame:
-    """``as_of, user_id, recent_us, machines, installations`` for every clock
-    in ``clocks`` (all sharing ``settings``) and every user id with a recent
-    in-range row at it."""
-    ensure_checkpoint_dir(heartbeats.sparkSession)
-    # the schedule and the one reduced pass over the heartbeats are each
-    # used by several branches below: materialize them once
-    points = _indexed(clocks).checkpoint()
+def recent_spans(heartbeats: DataFrame, points: DataFrame, settings: SummarySettings) -> DataFrame:
+    """Recent metrics under ``settings`` of every user id with in-range rows:
+    ``user_id, first_k, last_k, recent_us, machines, installations``.
+
+    The values hold at every clock of ``points`` from ``first_k`` to ``last_k``;
+    nothing is recent at clocks outside a user's spans, which never overlap."""
     window_us = settings.window_days * DAY_US
     rows = activity_rows(heartbeats, settings).withColumn("installation", installation_key())
     scored = credited(rows.select("user_id", "time", "machine", "installation"), settings)
     scored = with_asof_index(scored, epoch_micros("time") + F.lit(window_us), points)
+    # several branches below use the one reduced pass over the heartbeats
     reduced = scored.groupBy("user_id", "k", "machine", "installation").agg(
         F.sum("credit_us").alias("credit_us")
     ).checkpoint()
@@ -87,17 +91,14 @@ def recent_metrics_per_clock(heartbeats: DataFrame, clocks: DataFrame, settings:
     # index from just above the next smaller k up to k itself
     w = Window.partitionBy("user_id").orderBy(F.col("k").desc())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    suffix = per_k.select(
+    lower = F.lead("k").over(w)
+    return per_k.select(
         "user_id",
-        "k",
+        F.coalesce(lower + 1, F.lit(0).cast("long")).alias("first_k"),
+        F.col("k").alias("last_k"),
         F.sum("credit_us").over(running).alias("recent_us"),
         F.sum("machines").over(running).alias("machines"),
         F.sum("installations").over(running).alias("installations"),
-        F.lead("k").over(w).alias("_lower"),
-    )
-    spread = suffix.withColumn("k", F.explode(F.sequence(F.coalesce(F.col("_lower") + 1, F.lit(0).cast("long")), F.col("k"))))
-    return spread.join(points.select("as_of", "k"), "k").select(
-        "as_of", "user_id", "recent_us", "machines", "installations"
     )
 
 
@@ -111,53 +112,74 @@ def _settings_of(row) -> SummarySettings:
     ).validate()
 
 
-def per_clock_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Recent metrics of every account with recent rows, at every run clock."""
+def _stretches(points: DataFrame) -> DataFrame:
+    """``from_k, to_k`` and settings of each run of clocks with equal settings."""
+    settings = F.struct(*SETTING_COLUMNS)
+    before = points.select((F.col("k") + 1).alias("k"), settings.alias("_before"))
+    starts = points.join(before, "k", "left").where(~settings.eqNullSafe(F.col("_before")))
+    # one row per change of settings, not per clock
+    to_k = F.coalesce(F.lead("k").over(Window.orderBy("k")) - 1, F.lit(points.count() - 1))
+    return starts.select(F.col("k").alias("from_k"), to_k.alias("to_k"), *SETTING_COLUMNS)
+
+
+def account_spans(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The numbered run clocks (``as_of, k``), and the published recent values
+    of every account with recent rows as spans of them
+    (``id, first_k, last_k`` and the values)."""
+    ensure_checkpoint_dir(spark)
     tables = Tables(spark, source_dir)
     clocks = run_clocks(tables.sync_runs)
+    points = _indexed(clocks).join(clocks, "as_of").checkpoint()
+    stretches = _stretches(points).checkpoint()
+    spans = spark.createDataFrame([], "user_id string, first_k long, last_k long, recent_us long, machines long, installations long")
     # distinct settings of the schedule: a handful of rows at most
-    variants = clocks.select(*SETTING_COLUMNS).distinct().collect()
-    parts = []
-    for row in variants:
+    for row in stretches.select(*SETTING_COLUMNS).distinct().collect():
         same = F.lit(True)
         for c in SETTING_COLUMNS:
             same = same & F.col(c).eqNullSafe(F.lit(row[c]))
-        parts.append(recent_metrics_per_clock(tables.heartbeats, clocks.where(same), _settings_of(row)))
-    if not parts:
-        schema = "as_of timestamp_ntz, user_id string, recent_us long, machines long, installations long"
-        return spark.createDataFrame([], schema)
-    metrics = parts[0]
-    for p in parts[1:]:
-        metrics = metrics.unionByName(p)
-    ids = tables.accounts.select(F.col("id").alias("user_id"))
-    return metrics.join(ids, "user_id", "left_semi")
-
-
-def summary_per_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``as_of, id`` and the three recent-window values of the summary at
-    every distinct run clock, for accounts with a recent in-range row."""
-    m = per_clock_metrics(spark, source_dir)
-    return m.select(
-        "as_of",
+        found = recent_spans(tables.heartbeats, points.select("point_us", "k"), _settings_of(row))
+        own = F.broadcast(stretches.where(same).select("from_k", "to_k"))
+        found = found.join(own, (F.col("first_k") <= F.col("to_k")) & (F.col("last_k") >= F.col("from_k")))
+        first, last = F.greatest("first_k", "from_k"), F.least("last_k", "to_k")
+        spans = spans.unionByName(found.withColumns({"first_k": first, "last_k": last}).drop("from_k", "to_k"))
+    known = spans.join(tables.accounts.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    return points.select("as_of", "k"), known.select(
         F.col("user_id").alias("id"),
+        "first_k",
+        "last_k",
         to_hours(F.col("recent_us")).alias("thirty_day_hours_logged"),
         F.col("machines").cast("long").alias("thirty_day_active_machine_count"),
         F.col("installations").cast("long").alias("thirty_day_active_installation_count"),
     )
 
 
+def summary_per_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``as_of, id`` and the three recent-window values of the summary at
+    every distinct run clock, for accounts with a recent in-range row."""
+    clocks, spans = account_spans(spark, source_dir)
+    each = spans.withColumn("k", F.explode(F.sequence("first_k", "last_k")))
+    return each.join(F.broadcast(clocks), "k").select("as_of", "id", *VALUES)
+
+
 def summary_per_run_all_accounts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The recent-window values of every account at every run clock, zeros for
-    idle accounts, written as one history table."""
-    tables = Tables(spark, source_dir)
-    clocks = publish(spark, _indexed(run_clocks(tables.sync_runs)).select("as_of", "k"), "run_clocks")
-    # the result has accounts x clocks rows, so every account lists all clocks
+    idle accounts, written as one history table.
+
+    The table has accounts x clocks rows, so only spans are shuffled; their
+    clocks are listed as the rows are written, each account's in order."""
+    clocks, spans = account_spans(spark, source_dir)
+    accounts = Tables(spark, source_dir).accounts
     n = clocks.count()
-    every = F.explode(F.sequence(F.lit(0), F.lit(n - 1))) if n else F.explode(F.array().cast("array<int>"))
-    grid = tables.accounts.select("id", every.alias("k")).join(clocks, "k").select("as_of", "id")
-    values = ["thirty_day_hours_logged", "thirty_day_active_machine_count", "thirty_day_active_installation_count"]
-    history = grid.join(summary_per_run(spark, source_dir), ["as_of", "id"], "left").fillna(0, values)
-    return publish(spark, history, "run_history", output_dir)
+    # an empty span behind the last clock, so that the idle clocks before it are listed
+    ends = accounts.select("id", F.lit(n).cast("long").alias("first_k"), F.lit(n - 1).cast("long").alias("last_k"))
+    tasks = accounts.count() * n // ROWS_PER_TASK + 1
+    timeline = spans.unionByName(ends, allowMissingColumns=True).repartition(tasks, "id")
+    # every span also lists the idle clocks since the one before it
+    idle_from = F.coalesce(F.lag("last_k").over(Window.partitionBy("id").orderBy("first_k")) + 1, F.lit(0).cast("long"))
+    timeline = timeline.withColumn("idle_from", idle_from).where(F.col("idle_from") <= F.col("last_k"))
+    each = timeline.withColumn("k", F.explode(F.sequence("idle_from", "last_k"))).join(F.broadcast(clocks), "k")
+    values = [F.when(F.col("k") >= F.col("first_k"), F.col(v)).otherwise(0).alias(v) for v in VALUES]
+    return publish(spark, each.select("as_of", "id", *values), "run_history", output_dir, options=EVEN_STEPS)
 
 
 def window_expiry_changes(spark: SparkSession, source_dir: str) -> DataFrame:

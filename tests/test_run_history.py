@@ -1,11 +1,15 @@
 """Replaying recent-window metrics over the run schedule equals computing
 the full summary once per run clock."""
 
+from datetime import datetime, timedelta
+from itertools import pairwise
+
 import pytest
 
 from oracle import data_dir
 from pulsesync.operators.activity import activity_summary
 from pulsesync.plans import run_history
+from pulsesync.sources import schemas
 from pulsesync.sources.readers import Tables
 
 
@@ -64,9 +68,52 @@ def test_window_expiry_changes_matches_consecutive_summaries(spark, scale):
     assert want  # the schedule spans more than a month, so something changes
 
 
-def test_asof_lookup_off_the_hour(spark):
-    from datetime import datetime
+START = datetime(2024, 12, 1)
+
+
+def made_up_tables(spark, folder, accounts, beats, runs):
+    """``beats`` holds (account, hours since START, machine), ``runs`` (hours since START, gap cap)."""
+    hours = lambda n: START + timedelta(hours=n)
+    rows = {
+        "accounts": (schemas.ACCOUNTS, [{"id": a, "created_at": START} for a in accounts]),
+        "heartbeats": (schemas.HEARTBEATS, [{"id": i, "user_id": a, "time": hours(t), "machine": m, "created_at": hours(t)} for i, (a, t, m) in enumerate(beats)]),
+        "sync_runs": (
+            schemas.SYNC_RUNS,
+            [
+                {"run_id": i, "as_of": hours(t), "started_at": hours(t), "range_start": START, "range_end": hours(2000), "window_days": 30}
+                | {"gap_floor_seconds": 1.0, "gap_cap_seconds": cap, "batch_size": 10, "field_prefix": "", "status": "succeeded"}
+                for i, (t, cap) in enumerate(runs)
+            ],
+        ),
+    }
+    for name, (schema, found) in rows.items():
+        spark.createDataFrame(found, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
 
+def test_settings_that_change_between_runs(spark, tmp_path):
+    beats = [("a", 24 * k + m / 90, f"m{k % 3}") for k in range(3) for m in range(40)] + [("b", 900 + m / 9, "m") for m in range(30)]
+    runs = [(0, 120.0), (30, 120.0), (60, 40.0), (700, 40.0), (760, 120.0), (800, 40.0), (905, 120.0), (1700, 120.0)]
+    source = made_up_tables(spark, tmp_path, "abc", beats, runs)
+    expected = {k: (r["thirty_day_hours_logged"], r["thirty_day_active_machine_count"] or 0) for k, r in brute_force(spark, source).items()}
+    full = run_history.summary_per_run_all_accounts(spark, source).collect()
+    assert len(full) == len(expected) == 24
+    assert {(r[0], r[1]): (r[2], r[3]) for r in full} == expected
+    steps = pairwise(sorted({clock for clock, _ in expected}))
+    changes = {(y, i, expected[x, i][0], expected[y, i][0]) for x, y in steps for i in "abc" if expected[x, i][0] != expected[y, i][0]}
+    assert {tuple(r) for r in run_history.window_expiry_changes(spark, source).collect()} == changes
+    assert len(changes) > 4
+
+
+def test_history_grows_with_changes_not_with_runs(spark, tmp_path):
+    accounts = [f"account {k}" for k in range(200)]
+    source = made_up_tables(spark, tmp_path, accounts, [(a, 5, "m") for a in accounts], [(k, 120.0) for k in range(1000)])
+    assert run_history.account_spans(spark, source)[1].count() == len(accounts)
+    assert run_history.summary_per_run_all_accounts(spark, source, f"{tmp_path}/history").count() == 200_000
+    assert sum(p.stat().st_size for p in (tmp_path / "history").glob("*.parquet")) < 50_000
+
+
+def test_asof_lookup_off_the_hour(spark):
     from pulsesync.functions.timefns import epoch_micros
     from pulsesync.operators.asof import with_asof_index
 
