@@ -185,23 +185,18 @@ def summary_per_run_all_accounts(spark: SparkSession, source_dir: str, output_di
 def window_expiry_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts whose published 30-day hours differ between a run clock and
     the one before it (``as_of, id, before, after``), zero counting as a
-    value, so rows merely ageing out of the window show up too."""
-    # both sides of the comparison read the per-run values: compute them once
-    per_run = summary_per_run(spark, source_dir).select("as_of", "id", "thirty_day_hours_logged").checkpoint()
-    clocks = _indexed(run_clocks(Tables(spark, source_dir).sync_runs)).checkpoint()
-    step = clocks.select(F.col("as_of").alias("_prev"), F.col("k")).join(
-        clocks.select("as_of", (F.col("k") - 1).alias("k")), "k"
-    ).select("_prev", "as_of")
-    step = step.checkpoint()
-    before = per_run.join(step, per_run["as_of"] == step["_prev"]).select(
-        step["as_of"], "id", F.col("thirty_day_hours_logged").alias("before")
-    )
-    after = per_run.join(step.select("as_of"), "as_of", "left_semi").select(
-        "as_of", "id", F.col("thirty_day_hours_logged").alias("after")
-    )
-    both = before.join(after, ["as_of", "id"], "full")
-    zero = F.lit(0.0)
-    out = both.select(
-        "as_of", "id", F.coalesce("before", zero).alias("before"), F.coalesce("after", zero).alias("after")
-    )
-    return out.where(F.col("before") != F.col("after"))
+    value, so rows merely ageing out of the window show up too.
+
+    Hours only change where a span begins or ends."""
+    clocks, spans = account_spans(spark, source_dir)
+    hours, zero = F.col("thirty_day_hours_logged"), F.lit(0.0)
+    w = Window.partitionBy("id").orderBy("first_k")
+    follows = F.lag("last_k").over(w) + 1 == F.col("first_k")
+    followed = F.lead("first_k").over(w) == F.col("last_k") + 1
+    begin = F.struct(F.col("first_k").alias("k"), F.when(follows, F.lag(hours).over(w)).otherwise(zero).alias("before"), hours.alias("after"))
+    end = F.struct((F.col("last_k") + 1).alias("k"), hours.alias("before"), zero.alias("after"))
+    steps = spans.select("id", begin.alias("begin"), F.when(~F.coalesce(followed, F.lit(False)), end).alias("end"))
+    changes = steps.select("id", F.inline(F.array_compact(F.array("begin", "end"))))
+    # the first clock has none before it
+    changes = changes.where((F.col("k") > 0) & (F.col("before") != F.col("after")))
+    return changes.join(F.broadcast(clocks), "k").select("as_of", "id", "before", "after")

@@ -113,6 +113,13 @@ def test_history_grows_with_changes_not_with_runs(spark, tmp_path):
     assert sum(p.stat().st_size for p in (tmp_path / "history").glob("*.parquet")) < 50_000
 
 
+def test_changes_are_found_without_a_row_for_every_run(spark, tmp_path, monkeypatch):
+    source = made_up_tables(spark, tmp_path, "ab", [("a", 5, "m")], [(0, 120.0), (700, 120.0), (800, 120.0), (900, 120.0)])
+    monkeypatch.setattr(run_history, "summary_per_run", None)
+    changes = run_history.window_expiry_changes(spark, source).collect()
+    assert list(map(tuple, changes)) == [(START + timedelta(hours=800), "a", 0.03, 0.0)]
+
+
 def test_asof_lookup_off_the_hour(spark):
     from pulsesync.functions.timefns import epoch_micros
     from pulsesync.operators.asof import with_asof_index
