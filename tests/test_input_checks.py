@@ -11,7 +11,7 @@ from pulsesync.functions.keys import email_key
 from pulsesync.functions.timefns import sync_stamp
 from pulsesync.operators.publish import send_batches
 from pulsesync.operators.ranges import positioned
-from pulsesync.sources.loaders import KeyViolation, load_heartbeats
+from pulsesync.sources.loaders import KeyViolation, load_heartbeats, one_per_id
 from pulsesync.sources.readers import Tables, read_heartbeats
 
 
@@ -69,3 +69,10 @@ def test_counts_are_sent_as_integers(spark):
 def test_only_spaces_and_tabs_are_trimmed_from_emails(spark):
     frame = spark.createDataFrame([(" A@b\t",), ("a@b \n",)], "email string")
     assert [r[0] for r in frame.select(email_key("email")).collect()] == ["a@b", "a@b \n"]
+
+
+def test_copies_are_dropped_where_rows_are_written(spark):
+    rows = spark.range(1000).selectExpr("id % 400 AS id", "date_add(DATE'2025-01-01', int(id % 400 % 7)) AS day", "concat('text ', id % 400) AS entity")
+    once = one_per_id(rows, ["day"])
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(r["id"] for r in once.collect()) == list(range(400))
