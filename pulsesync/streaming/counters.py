@@ -48,14 +48,11 @@ def ingest_batch(spark: SparkSession, table_dir: str):
     """The ``foreachBatch`` function of the ingest stream."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # both outputs read the batch: keep it for the two writes only
-        rows = batch.persist()
-        try:
-            clean, quarantined = clean_heartbeats(rows)
-            append_new_ids(spark, quarantined, f"{table_dir}/quarantine")
-            append_new_ids(spark, clean, f"{table_dir}/heartbeats", partition_by=["day"])
-        finally:
-            rows.unpersist()
+        # both outputs read the batch's files; a copy of a large batch would
+        # take the memory that sorting needs
+        clean, quarantined = clean_heartbeats(batch)
+        append_new_ids(spark, quarantined, f"{table_dir}/quarantine")
+        append_new_ids(spark, clean, f"{table_dir}/heartbeats", partition_by=["day"])
 
     return process
 

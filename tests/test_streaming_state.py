@@ -154,6 +154,14 @@ def test_ingest_batches_are_idempotent(spark, tmp_path, frames):
     assert spark.read.parquet(f"{table}/quarantine").count() == 1
 
 
+def test_ingest_keeps_no_copy_of_a_batch(spark, tmp_path, frames, monkeypatch):
+    batch = frames[0][0]
+    monkeypatch.setattr(type(batch), "persist", None)
+    ingest_batch(spark, str(tmp_path / "ingest"))(batch.unionByName(batch), 0)
+    rows = ingested(spark, str(tmp_path / "ingest"))
+    assert rows.count() == batch.where("user_id is not null").select("id").distinct().count()
+
+
 def _made_up_rows():
     # made-up heartbeats around the window cutoff (2025-01-01 10:00) and a
     # midnight, with repeats, for two accounts
