@@ -36,8 +36,16 @@ from pulsesync.sources.tables import publish
 DAY_US = 86_400 * MICROS_PER_SECOND
 VALUES = ["thirty_day_hours_logged", "thirty_day_active_machine_count", "thirty_day_active_installation_count"]
 ROWS_PER_TASK = 5_000_000  # of the history table
-# clocks in order take next to no space when stored as differences
-EVEN_STEPS = {"parquet.writer.version": "v2", "parquet.enable.dictionary#as_of": "false"}
+ROW_GROUP_ROWS = 1_000_000  # far below the size limit of a row group
+HISTORY_FILES = {
+    # clocks in order take next to no space when stored as differences
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#as_of": "false",
+    # rows then take under a byte, for which Parquet would measure its buffers
+    # again after every row; row groups end by their number of rows instead
+    "parquet.block.row.count.limit": str(ROW_GROUP_ROWS),
+    "parquet.page.size.row.check.min": str(ROW_GROUP_ROWS),
+}
 SETTING_COLUMNS = ["range_start", "range_end", "window_days", "gap_floor_seconds", "gap_cap_seconds"]
 
 
@@ -179,7 +187,7 @@ def summary_per_run_all_accounts(spark: SparkSession, source_dir: str, output_di
     timeline = timeline.withColumn("idle_from", idle_from).where(F.col("idle_from") <= F.col("last_k"))
     each = timeline.withColumn("k", F.explode(F.sequence("idle_from", "last_k"))).join(F.broadcast(clocks), "k")
     values = [F.when(F.col("k") >= F.col("first_k"), F.col(v)).otherwise(0).alias(v) for v in VALUES]
-    return publish(spark, each.select("as_of", "id", *values), "run_history", output_dir, options=EVEN_STEPS)
+    return publish(spark, each.select("as_of", "id", *values), "run_history", output_dir, options=HISTORY_FILES)
 
 
 def window_expiry_changes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ the full summary once per run clock."""
 from datetime import datetime, timedelta
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
 from oracle import data_dir
@@ -113,6 +114,16 @@ def test_history_grows_with_changes_not_with_runs(spark, tmp_path):
     assert sum(p.stat().st_size for p in (tmp_path / "history").glob("*.parquet")) < 50_000
 
 
+def test_row_groups_of_the_history_end_by_their_number_of_rows(spark, tmp_path):
+    accounts = [f"account {k}" for k in range(1100)]
+    source = made_up_tables(spark, tmp_path, accounts, [("account 7", 5, "m")], [(k, 120.0) for k in range(1000)])
+    run_history.summary_per_run_all_accounts(spark, source, f"{tmp_path}/history")
+    files = [pq.ParquetFile(p).metadata for p in (tmp_path / "history").glob("*.parquet")]
+    groups = [m.row_group(g).num_rows for m in files for g in range(m.num_row_groups)]
+    assert sum(groups) == 1_100_000
+    assert max(groups) == run_history.ROW_GROUP_ROWS
+
+
 def test_changes_are_found_without_a_row_for_every_run(spark, tmp_path, monkeypatch):
     source = made_up_tables(spark, tmp_path, "ab", [("a", 5, "m")], [(0, 120.0), (700, 120.0), (800, 120.0), (900, 120.0)])
     monkeypatch.setattr(run_history, "summary_per_run", None)
