Credit state: work out a batch's days without repeated steps

Symptom: summary_refresh_stream repeats steps within a batch: its users and days were made distinct in four places, and its rows were read again and again from a copy that held all heartbeat columns.
Evidence: The plan had 40 aggregates and 19 reads of the copies. Points were shuffled once more only to merge repeated times, although gaps of 0 give the same credit, and a first batch was joined with a state that is still empty.
Fix: The copy holds the five columns in use, days come from one small list, repeated times are no longer merged first, and an empty state is known to the optimizer. The other jobs on the same state gain too.
Effect: at 1 GB of input CPU 1153 -> 739 s, shuffle 4.92 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 11.40 -> 3.60 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 307 -> 235 MB; at 6 GB of input CPU 3437 -> 2259 s, shuffle 23.27 -> 12.30 GB, spill 1.46 -> 0.07 GB, read 59.42 -> 21.83 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1052 -> 670 s, shuffle 4.41 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 10.98 -> 3.51 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -82,7 +82,8 @@ class BatchLog:
         """Committed rows of table ``name`` (empty if nothing was written)."""
         found = self._read(name, schema)
         if found is None:
-            return self.spark.createDataFrame([], StructType(list(schema.fields) + (TAGS if keep_tags else [])))
+            empty = self.spark.createDataFrame([], StructType(list(schema.fields) + (TAGS if keep_tags else [])))
+            return empty.limit(0)  # tells the optimizer, which then drops joins with it
         rows = found.join(self.markers(), ["batch", "attempt"], "left_semi")
         return rows if keep_tags else rows.drop("batch", "attempt")
 

@@ -41,7 +41,7 @@ from pulsesync.functions.keys import installation_key
 from pulsesync.functions.timefns import ntz, utc_day
 from pulsesync.operators.activity import summarize
 from pulsesync.operators.gaps import with_previous_time
-from pulsesync.operators.ranges import in_range
+from pulsesync.operators.ranges import ACTIVITY_COLUMNS, in_range
 from pulsesync.settings import SummarySettings
 from pulsesync.sources.files import OwnFolders
 from pulsesync.sources.tables import publish
@@ -88,9 +88,11 @@ def _check(settings: SummarySettings) -> SummarySettings:
 
 
 def credited_points(points: DataFrame, settings: SummarySettings) -> DataFrame:
-    """Each distinct ``(user_id, time)`` with its total credit: the gap to
-    the user's previous distinct time, clamped, plus the floor for every
-    further row at the same time."""
+    """Every point with its credit: the gap to the user's previous point,
+    clamped, plus the floor for every further row of the point.
+
+    A time may be held by several points: gaps of 0 earn the floor, so their
+    credits add up to that of one point with all the rows."""
     prev = with_previous_time(points, settings.bucket_us)
     gap = F.timestamp_diff("MICROSECOND", F.col("prev_time"), F.col("time"))
     extra = (F.col("rows") - 1) * F.lit(settings.floor_us)
@@ -144,7 +146,7 @@ class CreditState:
         if attempt is None:
             return
         s = self.settings
-        rows = in_range(batch, s).where(F.col("user_id").isNotNull())
+        rows = in_range(batch, s).where(F.col("user_id").isNotNull()).select(*ACTIVITY_COLUMNS)
         rows = rows.persist()
         new = rows.groupBy("user_id", "time").agg(F.count(F.lit(1)).alias("rows")).withColumn("day", utc_day("time"))
         new = new.persist()
@@ -177,19 +179,18 @@ class CreditState:
 
     def _changed_days(self, new: DataFrame) -> DataFrame:
         s = self.settings
-        days = new.select("user_id", "day")
-        touched = days.unionByName(days.select("user_id", F.date_add("day", 1).alias("day"))).distinct()
-        context = touched.unionByName(touched.select("user_id", F.date_sub("day", 1).alias("day"))).distinct()
+        near = lambda *steps: F.explode(F.array(*[F.date_add("day", step) for step in steps])).alias("day")
+        days = new.select("user_id", "day").distinct()
+        touched, context = days.select("user_id", near(0, 1)), days.select("user_id", near(-1, 0, 1))
         # the days a batch spans are few: list them so the scans of stored
         # state read only those day folders
-        days_hit = [r["day"] for r in context.select("day").distinct().collect()]
+        days_hit = [r["day"] for r in new.select("day").distinct().select(near(-1, 0, 1)).distinct().collect()]
         stored = self.points().where(F.col("day").isin(days_hit)).join(context, ["user_id", "day"], "left_semi")
-        merged = stored.unionByName(new).groupBy("user_id", "time").agg(F.sum("rows").alias("rows"))
-        scored = credited_points(merged, s).withColumn("day", utc_day("time"))
-        totals = scored.join(touched, ["user_id", "day"], "left_semi").groupBy("user_id", "day").agg(
+        scored = credited_points(stored.unionByName(new).select("user_id", "time", "rows"), s)
+        totals = scored.groupBy("user_id", utc_day("time").alias("day")).agg(
             F.sum("credit_us").alias("credit_us"), F.sum("rows").cast("long").alias("rows")
-        )
-        current = self.day_credit(days_hit).join(touched, ["user_id", "day"], "left_semi")
+        ).join(touched, ["user_id", "day"], "left_semi")
+        current = self.day_credit(days_hit)
         cmp = totals.join(
             current.select("user_id", "day", F.col("credit_us").alias("_c"), F.col("rows").alias("_r")),
             ["user_id", "day"],

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same, reference_sql
 from pulsesync.operators.activity import activity_summary
 from pulsesync.operators.publish import DryRunSender, apply_updates
+from pulsesync.operators.ranges import ACTIVITY_COLUMNS
 from pulsesync.operators.sessions import sessions
 from pulsesync.plans import heartbeat_reports
 from pulsesync.plans.sync import SyncPlan
@@ -128,6 +129,22 @@ def test_only_changed_days_get_new_versions(spark, tmp_path, frames):
     }
 
 
+def test_a_first_batch_is_not_joined_with_the_empty_state(spark, tmp_path, frames):
+    state = CreditState(spark, str(tmp_path / "credit"))
+    rows = frames[0][0].where(F.col("user_id").isNotNull())
+    new = rows.groupBy("user_id", "time").agg(F.count(F.lit(1)).alias("rows")).withColumn("day", F.to_date("time"))
+    plan = state._changed_days(new)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2  # the gaps between hours, and the days that the batch touches
+
+
+def test_a_batch_keeps_only_the_columns_it_uses(spark, tmp_path, frames, monkeypatch):
+    batch, kept = frames[0][0], []
+    persist = type(batch).persist
+    monkeypatch.setattr(type(batch), "persist", lambda df: kept.append(df.columns) or persist(df))
+    CreditState(spark, str(tmp_path / "credit")).apply(batch, 0)
+    assert kept == [ACTIVITY_COLUMNS, ["user_id", "time", "rows", "day"]]
+
+
 def test_session_fragments_merge_to_batch_sessions(spark, frames):
     parts, _ = frames
     s = SummarySettings()
